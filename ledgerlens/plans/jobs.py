@@ -4,8 +4,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlens.chain import read_chain
+from pyspark.sql import functions as F
+
+from ledgerlens.chain import read_chain, read_table
+from ledgerlens.operators import addresses as AD
+from ledgerlens.operators import approx as AP
+from ledgerlens.operators import block_reports as BR
+from ledgerlens.operators import lookup as LK
+from ledgerlens.operators import quality as QA
+from ledgerlens.operators import spends as SP
 from ledgerlens.operators import analytics as A
 from ledgerlens.session import use_utc
 
@@ -73,3 +80,175 @@ def address_counts_per_block(spark: SparkSession, folder: str) -> DataFrame:
 
 def address_stats_per_block(spark: SparkSession, folder: str) -> DataFrame:
     return A.block_address_stats(_chain(spark, folder))
+
+
+def fee_summary_per_block(spark: SparkSession, folder: str) -> DataFrame:
+    return BR.block_fee_summary(_chain(spark, folder))
+
+
+def size_stats_per_block(spark: SparkSession, folder: str) -> DataFrame:
+    return BR.block_size_stats(_chain(spark, folder))
+
+
+def fee_rate_median_per_block(spark: SparkSession, folder: str) -> DataFrame:
+    return BR.block_fee_rate_median(_chain(spark, folder))
+
+
+def summary_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return BR.daily_chain_summary(_chain(spark, folder))
+
+
+def coinbase_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    return BR.coinbase_rewards(_chain(spark, folder))
+
+
+def orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.orphan_check(_chain(spark, folder))
+
+
+def neighbour_links(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.chain_link_check(_chain(spark, folder))
+
+
+def time_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.block_time_anomalies(_chain(spark, folder))
+
+
+def storage_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.sync_latency(_chain(spark, folder))
+
+
+def status(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.dataset_status(_chain(spark, folder))
+
+
+def profile(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.table_profile(_chain(spark, folder))
+
+
+def scan_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, "blocks")
+
+
+def cursor(spark: SparkSession, folder: str) -> DataFrame:
+    return QA.last_synced_height(_chain(spark, folder))
+
+
+def parent_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks named as the parent of a stored block, looked up by hash."""
+    chain = _chain(spark, folder)
+    return LK.block_lookup(chain, hashes=chain.blocks.select("previous_hash"))
+
+
+def tip_and_first_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Inputs and outputs of the top block's transactions and of each block's first transaction."""
+    chain = _chain(spark, folder)
+    firsts = (chain.txs.groupBy("block_id").agg(F.min("id").alias("id"))
+              .join(chain.txs.select("id", "txid"), "id").select("txid"))
+    tip = chain.blocks.agg(F.max("height").alias("height"))
+    return LK.transaction_lookup(chain, txids=firsts, heights=tip)
+
+
+def busiest_address_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every output of the three addresses paid by the most outputs."""
+    chain = _chain(spark, folder)
+    busiest = (chain.tx_outputs.where(F.col("address").isNotNull()).groupBy("address").count()
+               .orderBy(F.desc("count"), F.asc("address")).limit(3).select("address"))
+    return LK.address_lookup(chain, busiest)
+
+
+def first_seen_per_address(spark: SparkSession, folder: str) -> DataFrame:
+    return AD.address_first_seen(_chain(spark, folder))
+
+
+def reuse_per_block(spark: SparkSession, folder: str) -> DataFrame:
+    return AD.address_reuse_by_block(_chain(spark, folder))
+
+
+def top_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    return AD.top_receiving_addresses(_chain(spark, folder))
+
+
+def balances(spark: SparkSession, folder: str) -> DataFrame:
+    return AD.address_balances(_chain(spark, folder))
+
+
+def unspent(spark: SparkSession, folder: str) -> DataFrame:
+    return SP.utxo_set(_chain(spark, folder))
+
+
+def spends(spark: SparkSession, folder: str) -> DataFrame:
+    return SP.resolve_spends(_chain(spark, folder))
+
+
+def spend_age(spark: SparkSession, folder: str) -> DataFrame:
+    return SP.spend_age_by_block(_chain(spark, folder))
+
+
+def tip_ancestry(spark: SparkSession, folder: str) -> DataFrame:
+    """Funding ancestry, three hops deep, of every transaction in the top stored block."""
+    chain = _chain(spark, folder)
+    top = chain.blocks.agg(F.max("height").alias("height"))
+    top_ids = chain.blocks.join(top, "height", "left_semi").select(F.col("id").alias("block_id"))
+    roots = chain.txs.join(top_ids, "block_id", "left_semi").select("txid")
+    return SP.spend_ancestry(chain, roots, depth=3)
+
+
+def address_count_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_address_count(_chain(spark, folder))
+
+
+def address_estimate_per_block(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_unique_addresses_per_block(_chain(spark, folder))
+
+
+def fee_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_fee_rate_quantiles(_chain(spark, folder))
+
+
+def top_decile_bar(spark: SparkSession, folder: str) -> DataFrame:
+    return AP.approx_top_decile_threshold(_chain(spark, folder))
+
+
+# Reference statements for the jobs above whose parameters the job derives from the data.
+
+PARENT_BLOCKS_SQL = """
+SELECT * FROM blocks WHERE hash IN (SELECT previous_hash FROM blocks WHERE previous_hash IS NOT NULL)
+"""
+
+TIP_AND_FIRST_TRANSACTIONS_SQL = """
+WITH sel AS (
+  SELECT id, txid FROM txs
+  WHERE id IN (SELECT min(id) FROM txs GROUP BY block_id)
+     OR block_id IN (SELECT id FROM blocks WHERE height = (SELECT max(height) FROM blocks)))
+SELECT sel.txid, i.transaction_id, 'input' AS side, i.id AS child_id, i.previous_txid, i.previous_vout,
+       i.sequence, NULL::BIGINT AS vout, NULL::BIGINT AS value, NULL::VARCHAR AS address
+FROM tx_inputs i JOIN sel ON sel.id = i.transaction_id
+UNION ALL
+SELECT sel.txid, o.transaction_id, 'output', o.id, NULL, NULL, NULL, o.vout, o.value, o.address
+FROM tx_outputs o JOIN sel ON sel.id = o.transaction_id
+"""
+
+BUSIEST_ADDRESS_OUTPUTS_SQL = """
+WITH a AS (SELECT address FROM tx_outputs WHERE address IS NOT NULL GROUP BY address
+           ORDER BY count(*) DESC, address LIMIT 3)
+SELECT o.id AS output_id, o.address, o.vout, o.value, t.txid, b.height
+FROM tx_outputs o LEFT JOIN txs t ON t.id = o.transaction_id LEFT JOIN blocks b ON b.id = t.block_id
+WHERE o.address IN (SELECT address FROM a)
+"""
+
+TIP_ANCESTRY_SQL = """
+WITH RECURSIVE
+e AS (SELECT DISTINCT c.txid AS child, i.previous_txid AS parent
+      FROM tx_inputs i JOIN txs c ON c.id = i.transaction_id
+      WHERE i.previous_txid <> '' AND i.previous_txid IN (SELECT txid FROM txs)),
+r AS (SELECT DISTINCT txid AS root FROM txs
+      WHERE block_id IN (SELECT id FROM blocks WHERE height = (SELECT max(height) FROM blocks))),
+w(root, anc, hops) AS (
+  SELECT r.root, e.parent, 1 FROM r JOIN e ON e.child = r.root
+  UNION
+  SELECT w.root, e.parent, w.hops + 1 FROM w JOIN e ON e.child = w.anc WHERE w.hops < 3)
+SELECT root AS root_txid, anc AS ancestor_txid, min(hops)::BIGINT AS hops FROM w WHERE anc <> root
+GROUP BY root, anc
+"""

@@ -1,3 +1,4 @@
+import datetime
 import os
 import sys
 from pathlib import Path
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
     session = (SparkSession.builder.master("local[4]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
@@ -50,6 +52,8 @@ def normalise(rows):
         for v in r:
             if isinstance(v, float):
                 vals.append(round(v, 9))
+            elif isinstance(v, datetime.datetime) and v.tzinfo is not None:
+                vals.append(v.astimezone(datetime.timezone.utc).replace(tzinfo=None))
             elif hasattr(v, "as_tuple"):
                 vals.append(int(v) if v == int(v) else float(v))
             else:
