@@ -14,6 +14,7 @@ from ledgerlens.operators import lookup as LK
 from ledgerlens.operators import quality as QA
 from ledgerlens.operators import spends as SP
 from ledgerlens.operators import analytics as A
+from ledgerlens.plans import questions as QS
 from ledgerlens.session import use_utc
 
 
@@ -252,3 +253,45 @@ w(root, anc, hops) AS (
 SELECT root AS root_txid, anc AS ancestor_txid, min(hops)::BIGINT AS hops FROM w WHERE anc <> root
 GROUP BY root, anc
 """
+
+
+# ---------------------------------------------------------------- SQL and questions
+
+BLOCK_TRANSACTION_COUNTS = """
+SELECT b.height, count(*) AS tx_count, sum(t.fee) AS fees
+FROM blocks b JOIN transactions t ON t.block_id = b.id
+GROUP BY b.height;
+"""
+
+BLOCK_TRANSACTION_COUNTS_SQL = """
+SELECT b.height, count(*) AS tx_count, sum(t.fee)::BIGINT AS fees
+FROM blocks b JOIN txs t ON t.block_id = b.id GROUP BY b.height
+"""
+
+
+def transactions_per_height(spark: SparkSession, folder: str) -> DataFrame:
+    """An ad-hoc statement: transactions and fees per stored height."""
+    return QS.adhoc_sql(_chain(spark, folder), BLOCK_TRANSACTION_COUNTS)
+
+
+def _questions(spark: SparkSession, folder: str):
+    use_utc(spark)
+    return read_table(spark, folder, "questions"), read_table(spark, folder, "model_replies")
+
+
+def question_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    return QS.build_prompts(_questions(spark, folder)[0])
+
+
+def question_completions(spark: SparkSession, folder: str) -> DataFrame:
+    questions, replies = _questions(spark, folder)
+    return QS.recorded_completions(questions, replies)
+
+
+def cleaned_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return QS.clean_replies(_questions(spark, folder)[1])
+
+
+def answers(spark: SparkSession, folder: str) -> DataFrame:
+    questions, replies = _questions(spark, folder)
+    return QS.answer_questions(_chain(spark, folder), questions, QS.recorded_completions(questions, replies))
