@@ -212,7 +212,7 @@ def top_decile_bar(spark: SparkSession, folder: str) -> DataFrame:
     return AP.approx_top_decile_threshold(_chain(spark, folder))
 
 
-# Reference statements for the jobs above whose parameters the job derives from the data.
+# Plain SQL stating the results of the jobs above that derive their parameters from the data.
 
 PARENT_BLOCKS_SQL = """
 SELECT * FROM blocks WHERE hash IN (SELECT previous_hash FROM blocks WHERE previous_hash IS NOT NULL)

@@ -6,7 +6,7 @@ Statements run in Spark SQL over read-only views named ``blocks``,
 is not a single query (DDL, writes, several statements). Each distinct
 statement runs as its own distributed query, and its rows are written to a
 table, so one failing question never affects another. Only the statement
-texts pass through the driver.
+texts pass through Spark's driver.
 """
 
 from __future__ import annotations

@@ -47,6 +47,19 @@ def rpc_response_decode(responses: DataFrame) -> DataFrame:
                           message.alias("error_message"))
 
 
+def answer_errors(responses: DataFrame) -> DataFrame:
+    """Per answer: the error message and whether it reports a pruned block.
+
+    Only the envelope's error is materialised, so a multi-megabyte result is
+    skipped by the parser rather than copied.
+    """
+    env = F.from_json(F.col("response"), "error struct<code:bigint,message:string>, _corrupt string",
+                      _JSON_OPTIONS)
+    message = F.when(env.isNotNull() & env["_corrupt"].isNull(), env["error"]["message"])
+    return responses.select("height", message.alias("error_message"),
+                            F.coalesce(message.contains(PRUNED_MESSAGE), F.lit(False)).alias("pruned"))
+
+
 def block_json_parse(responses: DataFrame) -> DataFrame:
     """Typed block documents of the usable answers.
 

@@ -33,8 +33,8 @@ REPORT_COLUMNS = ["height", "status", "hash", "txs_added", "inputs_added", "outp
 def sync_pending_heights(chain: Chain, polls: DataFrame, compat: bool = False) -> DataFrame:
     """Heights a run must request: max(cursor + 1, prune height) through the node's tip.
 
-    ``compat`` keeps the original loader's bounds: an empty table counts as
-    cursor 0, and nothing is requested when the tip is at most one above it.
+    ``compat`` gives the bounds of loaders that count an empty table as
+    cursor 0 and request nothing when the tip is at most one above it.
     """
     empty_cursor = 0 if compat else -1
     cursor = chain.blocks.agg(F.coalesce(F.max("height"), F.lit(empty_cursor)).alias("c"))
@@ -57,11 +57,13 @@ class SyncRun:
 
 def _height_status(responses: DataFrame, parsed: DataFrame, stored_blocks: DataFrame) -> DataFrame:
     """Per requested height: status before the failure cut, the hash, and a reason."""
-    decoded = N.rpc_response_decode(responses)
-    per_height = decoded.groupBy("height").agg(
-        F.max(F.when(F.col("status") == "ok", 1)).isNotNull().alias("has_ok"),
-        F.max(F.when(F.col("status") == "pruned", 1)).isNotNull().alias("has_pruned"),
+    errors = N.answer_errors(responses)
+    usable = parsed.select(F.col("requested_height").alias("height")).distinct().withColumn("has_ok", F.lit(True))
+    per_height = (errors.groupBy("height").agg(
+        F.max(F.when(F.col("pruned"), 1)).isNotNull().alias("has_pruned"),
         F.max("error_message").alias("error_message"))
+        .join(usable, "height", "left")
+        .withColumn("has_ok", F.coalesce("has_ok", F.lit(False))))
     validity = I.validate_blocks(parsed)
     labels = I.dedup_blocks(parsed.where(F.col("block.height") == F.col("requested_height")), stored_blocks)
     blocks = (parsed.select(F.col("requested_height").alias("height"), F.col("block.hash").alias("hash"),
@@ -138,42 +140,42 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
     counts = {}
     if loaded:
         # Status already required every copy to validate and to name this height.
+        disk = StorageLevel.MEMORY_AND_DISK
         chosen = (I.one_copy_per_block(parsed.where(F.col("block.height") == F.col("requested_height")))
-                  .where(F.col("height").isin(loaded)))
-        kept = I.dedup_transactions(chosen, chain.txs).where("kept").select("block_hash", "tx_index")
+                  .where(F.col("height").isin(loaded))).persist(disk)
+        kept = (I.dedup_transactions(chosen, chain.txs).where("kept")
+                .select("block_hash", "tx_index")).persist(disk)
         next_ids = store.next_ids(state)
         first = loaded[0]
         block_id, tx_id, off = _packed_ids(first, next_ids)
         loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         stamp = F.lit(loaded_at).cast("timestamp")
-        blocks = I.flatten_blocks(chosen).withColumn("id", block_id).withColumn("created_at", stamp)
-        txs = (I.flatten_transactions(chosen).join(kept, ["block_hash", "tx_index"], "left_semi")
-               .withColumn("id", tx_id).withColumn("block_id", block_id).withColumn("created_at", stamp))
         child_base = F.shiftleft(off, 40) + F.shiftleft(F.col("tx_index"), 20)
-        inputs = (I.flatten_inputs(chosen).join(kept, ["block_hash", "tx_index"], "left_semi")
-                  .withColumn("transaction_id", tx_id)
-                  .withColumn("id", F.lit(next_ids[2]) + child_base + F.col("vin_index"))
-                  .withColumn("created_at", stamp))
-        outputs = (I.flatten_outputs(chosen, legacy_address).join(kept, ["block_hash", "tx_index"], "left_semi")
-                   .withColumn("transaction_id", tx_id)
-                   .withColumn("id", F.lit(next_ids[3]) + child_base + F.col("position"))
-                   .withColumn("created_at", stamp))
-        tables = {"blocks": blocks, "txs": txs, "tx_inputs": inputs, "tx_outputs": outputs}
-        max_ids = [tables[n].agg(F.max("id")).first()[0] for n in tables]
-        max_ids = [m if m is not None else s - 1 for m, s in zip(max_ids, next_ids)]
+        tables = {
+            "blocks": I.flatten_blocks(chosen).withColumn("id", block_id).withColumn("created_at", stamp),
+            "txs": (I.flatten_transactions(chosen).join(kept, ["block_hash", "tx_index"], "left_semi")
+                    .withColumn("id", tx_id).withColumn("block_id", block_id).withColumn("created_at", stamp)),
+            "tx_inputs": (I.flatten_inputs(chosen).join(kept, ["block_hash", "tx_index"], "left_semi")
+                          .withColumn("transaction_id", tx_id)
+                          .withColumn("id", F.lit(next_ids[2]) + child_base + F.col("vin_index"))
+                          .withColumn("created_at", stamp)),
+            "tx_outputs": (I.flatten_outputs(chosen, legacy_address).join(kept, ["block_hash", "tx_index"], "left_semi")
+                           .withColumn("transaction_id", tx_id)
+                           .withColumn("id", F.lit(next_ids[3]) + child_base + F.col("position"))
+                           .withColumn("created_at", stamp)),
+        }
+        tables = {n: df.persist(disk) for n, df in tables.items()}
+        per_height = {}
+        max_ids = []
+        for name, start_id in zip(tables, next_ids):
+            rows = tables[name].groupBy("height").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).collect()
+            per_height[name] = {r["height"]: r["n"] for r in rows}
+            max_ids.append(max([r["m"] for r in rows], default=start_id - 1))
         store.write_load(first, run_id, tables, new_cursor, max_ids)
-        state = store.state()
-        fresh = store.chain(state)
-        load_tx = fresh.txs.where(F.col("id") >= next_ids[1]).join(
-            fresh.blocks.where(F.col("id") >= next_ids[0]).select(F.col("id").alias("block_id"), "height"),
-            "block_id")
-        ins = fresh.tx_inputs.where(F.col("id") >= next_ids[2]).groupBy("transaction_id").count()
-        outs = fresh.tx_outputs.where(F.col("id") >= next_ids[3]).groupBy("transaction_id").count()
-        per = (load_tx.select(F.col("id").alias("transaction_id"), "height")
-               .join(ins.withColumnRenamed("count", "ni"), "transaction_id", "left")
-               .join(outs.withColumnRenamed("count", "no"), "transaction_id", "left")
-               .groupBy("height").agg(F.count(F.lit(1)).alias("t"), F.sum("ni").alias("i"), F.sum("no").alias("o")))
-        counts = {r["height"]: (r["t"], r["i"] or 0, r["o"] or 0) for r in per.collect()}
+        counts = {h: (per_height["txs"].get(h, 0), per_height["tx_inputs"].get(h, 0),
+                      per_height["tx_outputs"].get(h, 0)) for h in loaded}
+        for df in [chosen, kept, *tables.values()]:
+            df.unpersist()
     elif new_cursor > cursor:
         store.write_cursor(run_id, new_cursor)
     parsed.unpersist()
