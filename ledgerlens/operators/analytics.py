@@ -230,9 +230,27 @@ def high_value_transactions(chain: Chain, min_inputs: int = MIN_INPUTS,
 
     ``fanout=True`` ranks the fanned-out total (output sum times input
     count); ``fanout=False`` ranks the true output sum.
+
+    Percent rank grows with the total, so the k largest of the top decile are
+    the k largest overall that reach the percentile. The k candidates come
+    from a per-task top-k; their ranks from one aggregate with a conditional
+    count per candidate. No sort or window over all survivors is needed.
     """
-    return (_top_decile(chain, min_inputs, min_outputs, min_total, percentile, fanout)
-            .orderBy(F.desc("total"), F.asc("txid")).limit(k)
+    hv = _high_value(chain, min_inputs, min_outputs, min_total, fanout).select(
+        "txid", "total", "height", "timestamp")
+    top = hv.orderBy(F.desc("total"), F.asc("txid")).limit(k).collect()
+    out_schema = "txid string, total decimal(38,0), height bigint, timestamp bigint"
+    kept = []
+    if top:
+        bars = sorted({r["total"] for r in top})
+        counts = hv.agg(F.count(F.lit(1)).alias("n"),
+                        *[F.count(F.when(F.col("total") < F.lit(b).cast(DEC), 1)).alias(f"s{i}")
+                          for i, b in enumerate(bars)]).first()
+        n = counts["n"]
+        rank = {b: (counts[f"s{i}"] / (n - 1) if n > 1 else 0.0) for i, b in enumerate(bars)}
+        kept = [(r["txid"], r["total"], r["height"], r["timestamp"]) for r in top if rank[r["total"]] >= percentile]
+    spark = chain.txs.sparkSession
+    return (spark.createDataFrame(kept, out_schema).orderBy(F.desc("total"), F.asc("txid"))
             .select("txid", satoshis_to_coins("total").alias("total_output_btc"), "height",
                     block_time("timestamp").alias("block_time")))
 
