@@ -1,69 +1,46 @@
 """Global order statistics without a single-partition window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row to one task.
-Here rows are split into ordered buckets at boundaries taken from a bounded
-sample; a window runs inside each bucket, and each bucket's offset comes from
-the per-bucket totals, a table with one row per bucket.
+Here Spark deals the rows to tasks by ranges of the order; a window runs
+inside each range, and each range's offset comes from the totals of the ranges
+before it, a table with one row per task.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-SAMPLE_PER_BUCKET = 64
-
-
-def _bucket_column(staged: DataFrame, total_rows: int, rows_per_bucket: int) -> Column:
-    """Bucket number of ``_k``: how many sampled boundaries are <= the key."""
-    buckets = max(1, math.ceil(total_rows / rows_per_bucket))
-    if buckets == 1:
-        return F.lit(0)
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / max(total_rows, 1))
-    sample = staged.select("_k").sample(False, fraction, seed=17).orderBy("_k").collect()
-    step = max(1, len(sample) // buckets)
-    bounds = []
-    for i in range(step, len(sample), step):
-        value = sample[i]["_k"]
-        if not bounds or value != bounds[-1]:
-            bounds.append(value)
-    if not bounds:
-        return F.lit(0)
-    key_type = staged.schema["_k"].dataType
-    literals = [F.struct(*[F.lit(v) for v in b]).cast(key_type) for b in bounds]
-    return F.size(F.filter(F.array(*literals), lambda b: b <= F.col("_k")))
+from ledgerlens.session import written
 
 
 def rows_before(df: DataFrame, order: list[Column], weight: Column | None = None,
-                out: str = "rows_before", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                out: str = "rows_before", ranges: int | None = None) -> DataFrame:
     """Add ``out`` = total weight (default: 1 per row) of rows strictly earlier in ``order``.
 
     ``order`` holds ascending, non-NULL expressions; negate a number for a
     descending key. Give a unique order, or group equal keys first and pass
-    their count as ``weight``.
+    their count as ``weight``. ``ranges`` sets the number of ranges, by
+    default Spark's shuffle partitions. The rows are written once to the
+    shared checkpoint folder, so that both reads see the same ranges.
     """
     w = weight if weight is not None else F.lit(1)
-    key = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    staged = df.withColumn("_w", w.cast("long")).withColumn("_k", key)
-    total = staged.count()
-    staged = staged.withColumn("_bucket", _bucket_column(staged, total, rows_per_bucket))
-    offsets = (staged.groupBy("_bucket").agg(F.sum("_w").alias("_bw"))
+    staged = df.withColumn("_w", w.cast("long")).withColumn("_k", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)]))
+    dealt = staged.repartitionByRange(ranges, "_k") if ranges else staged.repartitionByRange("_k")
+    staged = written(dealt.withColumn("_range", F.spark_partition_id()), "ranges")
+    offsets = (staged.groupBy("_range").agg(F.sum("_w").alias("_rw"))
                .withColumn("_offset", F.coalesce(
-                   F.sum("_bw").over(Window.orderBy("_bucket")
+                   F.sum("_rw").over(Window.orderBy("_range")
                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("_bucket", "_offset"))
-    inner = Window.partitionBy("_bucket").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+               .select("_range", "_offset"))
+    inner = Window.partitionBy("_range").orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
     return (staged.withColumn("_inner", F.coalesce(F.sum("_w").over(inner), F.lit(0)))
-            .join(F.broadcast(offsets), "_bucket")
+            .join(F.broadcast(offsets), "_range")
             .withColumn(out, (F.col("_offset") + F.col("_inner")).cast("long"))
-            .drop("_w", "_k", "_bucket", "_offset", "_inner"))
+            .drop("_w", "_k", "_range", "_offset", "_inner"))
 
 
-def percent_rank(df: DataFrame, value: str, out: str = "percent_rank",
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def percent_rank(df: DataFrame, value: str, out: str = "percent_rank", ranges: int | None = None) -> DataFrame:
     """SQL ``percent_rank() over (order by value)`` over the whole DataFrame.
 
     (rows with a strictly smaller value) / (rows - 1), 0 for a single row;
@@ -71,9 +48,8 @@ def percent_rank(df: DataFrame, value: str, out: str = "percent_rank",
     distinct-value table first, so a value held by many rows costs one row.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = rows_before(counts, [F.col(value)], weight=F.col("_cnt"), out="_smaller",
-                         rows_per_bucket=rows_per_bucket)
-    n = counts.agg(F.sum("_cnt")).scalar()
+    ranked = rows_before(counts, [F.col(value)], weight=F.col("_cnt"), out="_smaller", ranges=ranges)
+    n = ranked.agg(F.sum("_cnt")).scalar()
     ranked = ranked.select(
         value, F.when(n > 1, F.col("_smaller") / (n - 1)).otherwise(F.lit(0.0)).alias(out))
     return df.join(ranked, value)

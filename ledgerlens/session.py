@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -15,23 +14,29 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables, which every executor can reach.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without one gets a fresh temporary folder, since there every task runs
-    on this machine.
+    It is ``spark.checkpoint.dir``, or a folder below ``spark.sql.warehouse.dir``
+    where that is unset.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="ledgerlens-")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if not root:
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, read back from a Parquet table in a fresh shared folder.
+
+    Cuts the lineage, so later reads neither compute the rows again nor
+    depend on any one executor.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -18,7 +18,7 @@ def _brute_rank(values):
 @given(st.lists(st.integers(min_value=0, max_value=40), min_size=1, max_size=120))
 def test_percent_rank_matches_brute_force(spark, values):
     df = spark.createDataFrame([(i, Decimal(v)) for i, v in enumerate(values)], "k long, v decimal(38,0)")
-    got = {r["k"]: r["percent_rank"] for r in percent_rank(df, "v", rows_per_bucket=7).collect()}
+    got = {r["k"]: r["percent_rank"] for r in percent_rank(df, "v", ranges=7).collect()}
     want = dict(enumerate(_brute_rank(values)))
     assert got == want
 
@@ -28,7 +28,7 @@ def test_rows_before_descending_with_ties_broken(spark):
     rows = [(f"t{i:03d}", Decimal(i % 5)) for i in range(60)]
     df = spark.createDataFrame(rows, "txid string, total decimal(38,0)")
     got = {r["txid"]: r["ahead"] for r in
-           rows_before(df, [-F.col("total"), F.col("txid")], out="ahead", rows_per_bucket=9).collect()}
+           rows_before(df, [-F.col("total"), F.col("txid")], out="ahead", ranges=9).collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {txid: i for i, (txid, _) in enumerate(ordered)}
 
