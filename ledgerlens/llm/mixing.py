@@ -118,7 +118,7 @@ def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
 
 def mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The rows of the mix, each document as often as the mix takes it; columns as they were."""
-    times = mixed(docs.select(key, text, source).dropDuplicates([key]), key, text, source).select(F.col(key).alias("_key"), "times")
+    times = mixed(docs, key, text, source).groupBy(F.col(key).alias("_key")).agg(F.max("times").alias("times"))
     rows = docs.select(F.struct("*").alias("row")).join(times.where("times > 0"), F.col(f"row.{key}").eqNullSafe(F.col("_key")))
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
