@@ -34,11 +34,11 @@ from ledgerlens.session import written
 SHINGLE = 5
 #: A shingle is frequent if more than one in so many documents has it. There are at most
 #: that many times the mean number of shingles of a document, which bounds the table sent to every task.
-FREQUENT = 2000
-#: Sets below this size use single shingles; larger ones fall in bands, each four times as wide as the one before.
-SMALL, WIDTH = 64, 4
+FREQUENT = 10_000
+#: Sets below this size use single shingles; larger ones fall in bands, each twice as wide as the one before.
+SMALL, WIDTH = 64, 2
 #: Parts of a band, as a multiple of its least size.
-PARTS = 1.6
+PARTS = 0.8
 #: Signatures that one task compares, and documents of one meeting that it does.
 SIGNATURES_PER_GROUP = 1_000_000
 MEETING = 2000
