@@ -106,8 +106,16 @@ class Words:
         return at, mix(h[at])
 
 
-def scan(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """Words of a string array, slice by slice; NULL has none. ``lower`` folds A-Z only."""
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
+
+def scan(texts: pa.Array, lower: bool = False, table: np.ndarray | None = None) -> Iterator[Words]:
+    """Words of a string array, slice by slice; NULL has none.
+
+    Hashes are of the bytes as ``table`` rewrites them; ``lower`` folds A-Z only.
+    """
+    table = LOWER if lower else table
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -118,13 +126,11 @@ def scan(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _slice(first, whole[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], lower)
+        yield _slice(first, whole[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], table)
         first = last
 
 
-def _slice(first: int, data: np.ndarray, doc_starts: np.ndarray, lower: bool) -> Words:
-    if lower:
-        data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+def _slice(first: int, data: np.ndarray, doc_starts: np.ndarray, table: np.ndarray | None) -> Words:
     n = len(data)
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     edge = np.zeros(n + 1, bool)  # a text begins here
@@ -136,7 +142,8 @@ def _slice(first: int, data: np.ndarray, doc_starts: np.ndarray, lower: bool) ->
     doc = np.searchsorted(doc_starts[1:], starts, side="right")
     up = _powers_for(n)[0]
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
+    seen = data if table is None else table[data]
+    np.cumsum((seen.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
     n_docs = len(doc_starts) - 1
     words = Words(first, n_docs, data, doc_starts, starts, ends, doc, np.empty(0, np.uint64),
                   np.bincount(doc, minlength=n_docs), sums)
