@@ -78,9 +78,9 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     background = written(background, "license-background")
     rows = notices.withColumn("weight", F.lit(20.0)).unionByName(background.where("not held").drop("held").withColumn("weight", F.lit(1.0)))
     model = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="one", numFeatures=1 << 14, binary=True), NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 14, binary=True), VectorAssembler(inputCols=["one", "two"], outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=0.001, maxIter=40, family="multinomial")]).fit(written(rows, "license-examples"))
+        HashingTF(inputCol="words", outputCol="one", numFeatures=1 << 10, binary=True), NGram(n=2, inputCol="words", outputCol="pairs"),
+        HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 10, binary=True), VectorAssembler(inputCols=["one", "two"], outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, family="multinomial")]).fit(written(rows, "license-examples"))
 
     chances = lambda df: model.transform(df).withColumn("chances", vector_to_array("probability"))
     bar = chances(background.where("held")).agg(F.percentile_approx(1 - F.col("chances")[0], 1 - FALSE_ALARMS, 10_000)).first()[0] or 0.0
