@@ -26,7 +26,7 @@ def _output_lacks(name: str):
     return lambda t: F.exists(F.coalesce(t["vout"], F.array()), _lacks(name))
 
 
-def _first_missing(block: Column) -> Column:
+def first_missing(block: Column) -> Column:
     """Text naming the first required field that is missing, NULL when none is."""
     txs = F.coalesce(block["tx"], F.array())
     reason = F.lit(None).cast("string")
@@ -45,7 +45,7 @@ def validate_blocks(parsed: DataFrame) -> DataFrame:
     A block is valid only when every copy of it has every required field.
     """
     checked = parsed.select(F.col("block.height").alias("height"), F.col("block.hash").alias("hash"),
-                            _first_missing(F.col("block")).alias("_reason"))
+                            first_missing(F.col("block")).alias("_reason"))
     return (checked.groupBy("height", "hash")
             .agg(F.min("_reason").alias("reason"))
             .select("height", "hash", F.col("reason").isNull().alias("valid"), "reason"))

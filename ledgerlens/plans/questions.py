@@ -142,6 +142,19 @@ FROM model_replies
 """
 
 
+def _distinct_names(names: list[str]) -> list[str]:
+    """The names, where the second and later columns of one name get ``_2``, ``_3`` and so on."""
+    taken, out = {n.lower() for n in names}, []
+    for i, name in enumerate(names):
+        number = 1 + sum(n.lower() == name.lower() for n in names[:i])
+        new = name if number == 1 else f"{name}_{number}"
+        while number > 1 and new.lower() in taken:
+            new += "_"
+        taken.add(new.lower())
+        out.append(new)
+    return out
+
+
 def answer_questions(chain: Chain, questions: DataFrame, completions: DataFrame) -> DataFrame:
     """Question, statement, and its rows as JSON objects or an error, per question.
 
@@ -165,12 +178,13 @@ def answer_questions(chain: Chain, questions: DataFrame, completions: DataFrame)
         path = f"{root}/statement={i}"
         try:
             rows = read_only_sql(spark, text)
-            rows.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("row_json")) \
+            rows = rows.toDF(*_distinct_names(rows.columns))
+            whole = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns])
+            rows.select(F.to_json(whole, {"ignoreNullFields": "false"}).alias("row_json")) \
                 .write.mode("overwrite").parquet(path)
             outcomes.append((i, text, path, None))
         except Exception as exc:  # a bad statement is that question's answer, not the batch's failure
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            outcomes.append((i, text, None, message[:500]))
+            outcomes.append((i, text, None, str(exc).strip() or type(exc).__name__))
     outcome = spark.createDataFrame(outcomes, "statement bigint, sql_query string, path string, failure string")
     rows = None
     for i, _, path, failure in outcomes:

@@ -24,7 +24,6 @@ from ledgerlens.schema import NODE_RESPONSES
 from ledgerlens.sources import node as N
 from ledgerlens.sources.store import ChainStore
 
-MAX_HEIGHTS_PER_LOAD = 4096  # keeps packed ids below 2**62: (height offset << 40) | (tx << 20) | input
 REPORT_SCHEMA = ("height bigint, status string, hash string, txs_added bigint, inputs_added bigint, "
                  "outputs_added bigint, reason string")
 REPORT_COLUMNS = ["height", "status", "hash", "txs_added", "inputs_added", "outputs_added"]
@@ -64,12 +63,10 @@ def _height_status(responses: DataFrame, parsed: DataFrame, stored_blocks: DataF
         F.max("error_message").alias("error_message"))
         .join(usable, "height", "left")
         .withColumn("has_ok", F.coalesce("has_ok", F.lit(False))))
-    validity = I.validate_blocks(parsed)
     labels = I.dedup_blocks(parsed.where(F.col("block.height") == F.col("requested_height")), stored_blocks)
     blocks = (parsed.select(F.col("requested_height").alias("height"), F.col("block.hash").alias("hash"),
-                            F.col("block.height").alias("block_height"))
-              .join(validity.select(F.col("height").alias("block_height"), "hash", "valid", "reason"),
-                    ["block_height", "hash"], "left"))
+                            F.col("block.height").alias("block_height"), I.first_missing(F.col("block")).alias("reason"))
+              .withColumn("valid", F.col("reason").isNull()))
     per_block = blocks.groupBy("height").agg(
         F.count_distinct("hash").alias("hashes"), F.min("hash").alias("hash"),
         F.min("block_height").alias("lo_h"), F.max("block_height").alias("hi_h"),
@@ -102,9 +99,12 @@ def _packed_ids(first_height: int, next_ids: list[int]):
 
 
 def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id: int | None = None,
-              loaded_at: _dt.datetime | None = None, max_heights: int = MAX_HEIGHTS_PER_LOAD,
+              loaded_at: _dt.datetime | None = None, max_heights: int | None = None,
               legacy_address: bool = False) -> SyncRun:
-    """One sync run over a table of node answers; see the module docstring."""
+    """One sync run over a table of node answers; see the module docstring.
+
+    ``max_heights`` leaves heights beyond the lowest so many to the next run.
+    """
     spark = store.spark
     state = store.state()
     run_id = state["last_run"] + 1 if run_id is None else run_id
@@ -117,7 +117,8 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
         return SyncRun(store.write_report(run_id, empty), cursor, run_id)
     start = max(cursor + 1, prune)
     window = responses.where(F.col("height").between(start, tip)).dropDuplicates()
-    heights = [r["height"] for r in window.select("height").distinct().orderBy("height").limit(max_heights).collect()]
+    pending = window.select("height").distinct().orderBy("height")
+    heights = [r["height"] for r in (pending if max_heights is None else pending.limit(max_heights)).collect()]
     if not heights:
         return SyncRun(store.write_report(run_id, empty), cursor, run_id)
     window = window.where(F.col("height") <= heights[-1])
@@ -142,7 +143,7 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
         # Status already required every copy to validate and to name this height.
         disk = StorageLevel.MEMORY_AND_DISK
         chosen = (I.one_copy_per_block(parsed.where(F.col("block.height") == F.col("requested_height")))
-                  .where(F.col("height").isin(loaded))).persist(disk)
+                  .join(spark.createDataFrame([(h,) for h in loaded], "height bigint"), "height", "left_semi")).persist(disk)
         kept = (I.dedup_transactions(chosen, chain.txs).where("kept")
                 .select("block_hash", "tx_index")).persist(disk)
         next_ids = store.next_ids(state)

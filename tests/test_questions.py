@@ -102,3 +102,9 @@ def test_prompts_keep_the_question_verbatim(spark):
 
 def test_data_dir_is_used(sf001):
     assert sf001.endswith("sf0.01") and data_dir("odd")
+
+
+def test_repeated_column_names_are_numbered():
+    from ledgerlens.plans.questions import _distinct_names
+
+    assert _distinct_names(["id", "fee", "ID", "id", "id_2"]) == ["id", "fee", "ID_2_", "id_3", "id_2"]

@@ -128,3 +128,19 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path):
 def _land_one(spark, folder, i, rows):
     path = os.path.join(folder, f"arrival={i:03d}")
     responses(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def test_a_block_without_hash_or_height_fails(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.sources import node as N
+    from ledgerlens.streaming.sync import _height_status
+
+    # Made-up answers whose blocks lack a field.
+    rows = [(7, '{"result": {"height": 7, "tx": []}, "error": null}'), (8, '{"result": {"hash": "ab", "tx": []}, "error": null}')]
+    answers = spark.createDataFrame([(h, "getblock", 200, body) for h, body in rows], "height long, method string, http_status long, response string")
+    answers = answers.withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp"))
+    stored = spark.createDataFrame([], "height long, hash string")
+    status = {r["height"]: r for r in _height_status(answers, N.block_json_parse(answers), stored).collect()}
+    assert [status[h]["status"] for h in (7, 8)] == ["failed", "failed"]
+    assert "hash" in status[7]["reason"] and "height" in status[8]["reason"]
