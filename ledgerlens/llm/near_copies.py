@@ -91,11 +91,12 @@ def signatures(doc: np.ndarray, h: np.ndarray, size: np.ndarray, frequent: np.nd
         place = np.minimum(place, len(frequent) - 1)
         common = frequent[place] == h
     single, docs, values = (size > 0) & (size < SMALL), [], []
-    differ = size // 3 + 1  # one more than the shingles in which similar sets differ
     low, band = SMALL, 0
     while len(size) and low * 3 <= size.max() * 4:
         # A set meets larger ones of its own band, and of the next if it comes within 3/4 of that.
         of = (size < WIDTH * low) & (size * 4 >= low * 3) & (size >= SMALL * 3 // 4)
+        # One more than the shingles in which it can differ from them: a seventh of both sizes.
+        differ = (size + np.minimum(size * 4 // 3, WIDTH * low - 1)) // 7 + 1
         at = np.flatnonzero(of[doc] & ~common)
         d, g, parts = doc[at], h[at], int(PARTS * low) + 1
         key = d * parts + ((g >> _U(32)) * _U(parts) >> _U(32)).astype(np.int64)
@@ -151,6 +152,17 @@ def similar_groups(doc: np.ndarray, h: np.ndarray, size: np.ndarray) -> np.ndarr
         group = least
 
 
+def _packed(values: np.ndarray) -> np.ndarray:
+    """The low five bytes of every number."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8)[:, :5]
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(np.int64).ravel()
+
+
 def _described(docs: DataFrame, kind: str) -> DataFrame:
     """Key, set number and size of every document, and on a batch's first row its frequent shingles."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +220,10 @@ def _meetings(docs: DataFrame, described: DataFrame) -> DataFrame:
                 if not side[0]:
                     continue
                 left, right = (np.concatenate(x) for x in side)
-                group = (mix(left.view(_U)) >> _U(32)) * _U(groups) >> _U(32)
+                spread = mix(left.view(_U))
+                group = (spread >> _U(32)) * _U(groups) >> _U(32)
+                if not met:  # 40 bits are enough within a group: a chance match only adds a comparison
+                    left = (spread & _U((1 << 40) - 1)).view(np.int64)
                 by = np.lexsort((right, left, group))
                 left, right, group = left[by], right[by], group[by]
                 new = np.append(True, (left[1:] != left[:-1]) | (right[1:] != right[:-1])) if len(left) else np.empty(0, bool)
@@ -216,12 +231,13 @@ def _meetings(docs: DataFrame, described: DataFrame) -> DataFrame:
                 used, start = np.unique(group, return_index=True)
                 ends = np.append(start, len(group))
                 cut = lambda x: pa.array([x[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())
-                yield pa.record_batch({"part": pa.array(used.astype(np.int64)), "met": pa.array([bool(met)] * len(used), pa.bool_()), "a": cut(left), "node": cut(right)})
+                yield pa.record_batch({"part": pa.array(used.astype(np.int64)), "met": pa.array([bool(met)] * len(used), pa.bool_()),
+                                       "a": cut(left if met else _packed(left)), "node": cut(right)})
 
     def meet(table: pa.Table) -> pa.Table:
         joined = lambda t, c: np.frombuffer(b"".join(t[c].to_pylist()), np.int64)
         met, open_ = table.filter(table["met"]), table.filter(pc.invert(table["met"]))
-        value, node = joined(open_, "a"), joined(open_, "node")
+        value, node = _unpacked(b"".join(open_["a"].to_pylist())), joined(open_, "node")
         by = np.lexsort((node, value))
         value, node = value[by], node[by]
         start = np.append(True, value[1:] != value[:-1]) if len(value) else np.empty(0, bool)
@@ -275,28 +291,30 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", m
     meetings = written(_meetings(rows.select("text"), described), "meetings")
     members = written(meetings.union(meetings.select("meeting", F.col("meeting").alias("node")).distinct()), "members")
 
-    # One text for each set that meets another.
-    first = described.groupBy("node").agg(F.min("key").alias("first")).join(members.select("node").distinct(), "node")
-    texts = written(rows.join(first, F.col("key").eqNullSafe(F.col("first"))).select("node", "text"), "texts")
+    # One document stands for each set; its text moves only to where it is compared.
+    first = described.groupBy("node").agg(F.min("key").alias("first"))
+
+    def compared(places: DataFrame) -> DataFrame:
+        placed = written(places.join(first, "node"), "places")
+        return written(_compare(rows.join(placed, F.col("key").eqNullSafe(F.col("first"))).select("group", "meeting", "node", "text")), "links")
 
     # Large meetings are split; then what is apart from the centre of its part is compared with all other parts.
     parts = members.groupBy("meeting").agg(F.ceil(F.count("*") / meeting_size).alias("parts"))
     split = members.join(parts, "meeting").withColumn("part", F.pmod(F.hash("node"), F.col("parts")))
     centres = parts.where("parts > 1").select("meeting", F.col("meeting").alias("node"), "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     split = written(split.unionByName(centres).distinct(), "split-meetings")
-    group = F.struct("meeting", "part").alias("group")
-    found = written(_compare(split.join(texts, "node").select(group, "meeting", "node", "text")), "links")
+    found = compared(split.select(F.struct("meeting", "part").alias("group"), "meeting", "node"))
     links = found.select("a", "b")
     large = split.where("parts > 1")
-    if not large.isEmpty():
-        loose = found.where("apart").select("meeting", F.col("b").alias("node")).distinct().join(parts.where("parts > 1"), "meeting")
+    loose = found.where("apart").select("meeting", F.col("b").alias("node")).distinct().join(large.select("meeting", "parts").distinct(), "meeting")
+    if not loose.isEmpty():
         chunks = loose.groupBy("meeting").agg(F.ceil(F.count("*") / meeting_size).alias("chunks"))
         loose = (loose.join(chunks, "meeting").withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
                  .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
         others = large.join(chunks, "meeting").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         columns = ["meeting", "part", "chunk", "node"]
-        again = loose.select(columns).union(others.select(columns)).distinct().join(texts, "node")
-        links = links.union(_compare(again.select(F.struct("meeting", "part", "chunk").alias("group"), "meeting", "node", "text")).select("a", "b"))
+        again = loose.select(columns).union(others.select(columns)).distinct()
+        links = links.union(compared(again.select(F.struct("meeting", "part", "chunk").alias("group"), "meeting", "node")).select("a", "b"))
 
     root = connected_components(links)
     sets = described.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("first")).join(root, "node", "left")
