@@ -119,10 +119,8 @@ def _streamed_store(spark: SparkSession, folder: str) -> ChainStore:
     use_utc(spark)
     store = _store(spark, folder, "chain-store")
     stream = R.stream_table(spark, folder, "node_responses")
-    query = S.sync_stream(store, stream, read_table(spark, folder, "node_polls"),
-                          checkpoint=fresh_folder(spark, "sync-checkpoint"),
-                          trigger={"availableNow": True}, on_load=R.write_load_reports)
-    query.awaitTermination()
+    S.sync_available(store, stream, read_table(spark, folder, "node_polls"),
+                     checkpoint=fresh_folder(spark, "sync-checkpoint"), on_load=R.write_load_reports)
     return store
 
 

@@ -5,18 +5,21 @@ prune height, if higher) up to the node's tip, classifies each height, loads
 the usable ones below the first failed height as one atomic load, and moves
 the cursor past loaded and pruned heights. Re-running on the same answers adds
 nothing. The stream variant runs the same step in ``foreachBatch`` and carries
-answers it could not use yet (heights waiting behind a failure) to the next
-micro-batch.
+answers it could not use yet (heights waiting behind a failure, or behind a
+height without an answer) to the next micro-batch, so that the order in which
+answers arrive does not matter.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.chain import Chain
 from ledgerlens.operators import ingest as I
@@ -100,13 +103,21 @@ def _packed_ids(first_height: int, next_ids: list[int]):
 
 def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id: int | None = None,
               loaded_at: _dt.datetime | None = None, max_heights: int | None = None,
-              legacy_address: bool = False) -> SyncRun:
+              legacy_address: bool = False, gaps_wait: bool = False, pruned_wait: bool = False,
+              batch: str | None = None) -> SyncRun:
     """One sync run over a table of node answers; see the module docstring.
 
     ``max_heights`` leaves heights beyond the lowest so many to the next run.
+    Where more answers are to come, ``gaps_wait`` holds heights back behind
+    one without any answer, and ``pruned_wait`` behind a pruned one, which may
+    still get a good answer. ``batch`` names the run: if a run of that name
+    was committed before, it is returned and nothing changes.
     """
     spark = store.spark
     state = store.state()
+    if batch in state["batches"]:
+        done = state["batches"][batch]
+        return SyncRun(store.report(done["run_id"]), done["cursor"], done["run_id"], done["load_id"])
     run_id = state["last_run"] + 1 if run_id is None else run_id
     chain = store.chain(state)
     cursor = store.cursor(state)
@@ -114,31 +125,37 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
     tip, prune = bounds["tip"], bounds["prune_height"]
     empty = spark.createDataFrame([], REPORT_SCHEMA)
     if tip is None or max(cursor + 1, prune) > tip:
-        return SyncRun(store.write_report(run_id, empty), cursor, run_id)
+        return SyncRun(empty, cursor, run_id)
     start = max(cursor + 1, prune)
     window = responses.where(F.col("height").between(start, tip)).dropDuplicates()
     pending = window.select("height").distinct().orderBy("height")
     heights = [r["height"] for r in (pending if max_heights is None else pending.limit(max_heights)).collect()]
     if not heights:
-        return SyncRun(store.write_report(run_id, empty), cursor, run_id)
+        return SyncRun(empty, cursor, run_id)
     window = window.where(F.col("height") <= heights[-1])
     parsed = N.block_json_parse(window).persist(StorageLevel.MEMORY_AND_DISK)
     status_rows = _height_status(window, parsed, chain.blocks).orderBy("height").collect()
 
     first_failed = next((r["height"] for r in status_rows if r["status"] == "failed"), None)
+    held = next((r["height"] for i, r in enumerate(status_rows)
+                 if gaps_wait and r["height"] != start + i or pruned_wait and r["status"] == "pruned"), None)
     final = []
     for r in status_rows:
         s = r["status"]
-        if first_failed is not None and r["height"] > first_failed:
+        if first_failed is not None and r["height"] > first_failed or held is not None and r["height"] >= held:
             s = "waiting"
         elif s == "usable":
             s = "loaded"
         final.append((r["height"], s, r["hash"] if s == "loaded" else None, r["reason"] if s in ("failed",) else None))
     loaded = [h for h, s, _, _ in final if s == "loaded"]
-    skipped = [h for h, s, _, _ in final if s in ("loaded", "pruned")
-               and (first_failed is None or h < first_failed)]
+    skipped = [h for h, s, _, _ in final if s in ("loaded", "pruned")]
     new_cursor = max([cursor] + skipped)
-    counts = {}
+
+    def write_report(counts: dict[int, tuple[int, int, int]]) -> DataFrame:
+        rows = [(h, s, hs, *counts.get(h, (0, 0, 0)), why) for h, s, hs, why in final]
+        return store.write_report(run_id, spark.createDataFrame(rows, REPORT_SCHEMA))
+
+    # The report is written before the commit, so that no committed load lacks one.
     if loaded:
         # Status already required every copy to validate and to name this height.
         disk = StorageLevel.MEMORY_AND_DISK
@@ -172,18 +189,18 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
             rows = tables[name].groupBy("height").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).collect()
             per_height[name] = {r["height"]: r["n"] for r in rows}
             max_ids.append(max([r["m"] for r in rows], default=start_id - 1))
-        store.write_load(first, run_id, tables, new_cursor, max_ids)
         counts = {h: (per_height["txs"].get(h, 0), per_height["tx_inputs"].get(h, 0),
                       per_height["tx_outputs"].get(h, 0)) for h in loaded}
+        report = write_report(counts)
+        store.write_load(first, run_id, tables, new_cursor, max_ids, batch)
         for df in [chosen, kept, *tables.values()]:
             df.unpersist()
-    elif new_cursor > cursor:
-        store.write_cursor(run_id, new_cursor)
+    else:
+        report = write_report({})
+        if new_cursor > cursor:
+            store.write_cursor(run_id, new_cursor, batch)
     parsed.unpersist()
-    rows = [(h, s, hs, *(counts.get(h, (0, 0, 0)) if s == "loaded" else (0, 0, 0)), why)
-            for h, s, hs, why in final]
-    report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    return SyncRun(store.write_report(run_id, report), new_cursor, run_id, loaded[0] if loaded else None)
+    return SyncRun(report, new_cursor, run_id, loaded[0] if loaded else None)
 
 
 def final_report(store: ChainStore) -> DataFrame:
@@ -195,24 +212,35 @@ def final_report(store: ChainStore) -> DataFrame:
     return reports.join(latest, ["height", "run_id"], "left_semi").select(*REPORT_COLUMNS)
 
 
-CARRY = "_carry"
+def _stream_name(store: ChainStore, checkpoint: str) -> str:
+    """A name kept in the stream's checkpoint folder, so that a new checkpoint is a new stream."""
+    path = f"{checkpoint}/sync-name"
+    if not store._fs_exists(f"{path}/_SUCCESS"):
+        name = store.spark.createDataFrame([(uuid.uuid4().hex,)], "name string")
+        name.coalesce(1).write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path).first()["name"]
 
 
 def sync_stream(store: ChainStore, stream: DataFrame, polls: DataFrame, checkpoint: str,
-                trigger: dict | None = None, on_load=None):
+                trigger: dict | None = None, on_load=None, pruned_wait: bool = False):
     """Start a streaming sync: each micro-batch of answers runs :func:`sync_once`.
 
-    Answers the run could not use yet (heights above the new cursor) are
-    written as the batch's carry and join the next batch, so a height that
-    failed for now loads once a later answer for it arrives. A replayed batch
-    reads the same carry and finds its heights already loaded, so it changes
-    nothing. ``trigger`` defaults to every five minutes. ``on_load(store, run)`` is
-    called after each run, for reports derived from it.
+    Answers for heights above the new cursor are written to the checkpoint
+    folder as the batch's carry and join the next batch, so a height that
+    failed or had no answer loads once a good one arrives. A replayed batch
+    finds its own committed run and only repeats what follows it. ``trigger``
+    defaults to every five minutes. ``on_load(store, run)`` is called after
+    each run, for reports derived from it.
+
+    A pruned height is passed over once all lower ones have answers; with
+    ``pruned_wait`` it waits for a good answer, or for :func:`sync_available`
+    to settle it.
     """
     spark = store.spark
+    name = _stream_name(store, checkpoint)
 
     def carry_path(batch_id: int) -> str:
-        return f"{store.root}/{CARRY}/batch={batch_id}"
+        return f"{checkpoint}/sync-carry/batch={batch_id}"
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in NODE_RESPONSES.fields])
@@ -220,12 +248,36 @@ def sync_stream(store: ChainStore, stream: DataFrame, polls: DataFrame, checkpoi
         if batch_id > 0 and store._fs_exists(previous):
             rows = rows.unionByName(spark.read.schema(NODE_RESPONSES).parquet(previous))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        run = sync_once(store, rows, polls, run_id=batch_id + 1_000_000)
-        rows.where(F.col("height") > run.cursor).write.mode("overwrite").parquet(carry_path(batch_id))
-        if on_load is not None:
-            on_load(store, run)
-        rows.unpersist()
+        try:
+            run = sync_once(store, rows, polls, gaps_wait=True, pruned_wait=pruned_wait, batch=f"{name}/{batch_id}")
+            rows.where(F.col("height") > run.cursor).write.mode("overwrite").parquet(carry_path(batch_id))
+            if on_load is not None:
+                on_load(store, run)
+        finally:
+            rows.unpersist()
 
     writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "5 minutes"}))
     return writer.start()
+
+
+def sync_available(store: ChainStore, stream: DataFrame, polls: DataFrame, checkpoint: str, on_load=None) -> None:
+    """Sync every answer that the stream has now, then settle what still waits.
+
+    The closing run passes over heights without an answer and pruned ones, as
+    :func:`sync_once` does on a whole table. However the answers are split
+    into micro-batches, the same rows are loaded; only a second, different
+    block for a height that has already loaded comes too late to fail it.
+    """
+    sync_stream(store, stream, polls, checkpoint, {"availableNow": True}, on_load, pruned_wait=True).awaitTermination()
+    carries = f"{checkpoint}/sync-carry"
+    if not store._fs_exists(carries):
+        return
+    schema = T.StructType(NODE_RESPONSES.fields + [T.StructField("batch", T.LongType())])
+    carried = store.spark.read.schema(schema).parquet(carries)
+    last = carried.agg(F.max("batch")).first()[0]
+    if last is not None:
+        rows = carried.where(F.col("batch") == last).drop("batch")
+        run = sync_once(store, rows, polls, batch=f"{_stream_name(store, checkpoint)}/{last}/closing")
+        if on_load is not None:
+            on_load(store, run)

@@ -2,13 +2,17 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerlens.chain import read_table
 from ledgerlens.schema import NODE_RESPONSES
 from ledgerlens.sources.store import ChainStore
 from ledgerlens.streaming import reports as R
 from ledgerlens.streaming import sync as S
 from chainmaker import answer, block, polls, responses
+from conftest import data_dir
 
 
 def _store(tmp_path, name="store"):
@@ -130,6 +134,72 @@ def _land_one(spark, folder, i, rows):
     responses(spark, rows).coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def _stream(spark, landing):
+    return spark.readStream.schema(NODE_RESPONSES).option("maxFilesPerTrigger", 1).parquet(landing)
+
+
+def _loaded(store):
+    chain = store.chain()
+    txs = chain.txs.join(chain.blocks.select(F.col("id").alias("block_id"), "height"), "block_id")
+    return sorted(map(tuple, txs.select("height", "txid").collect())), chain.tx_outputs.count(), chain.tx_inputs.count()
+
+
+def _report(rows):
+    return sorted(map(tuple, rows.select(*S.REPORT_COLUMNS).collect()))
+
+
+def test_order_of_arrival_does_not_matter(spark, tmp_path):
+    pruned = {"code": -1, "message": "Block not available (pruned data)"}
+    landing = str(tmp_path / "landing")
+    # Made-up answers: 2 is pruned at first, 1 comes late, 4 stays pruned, 5 is never answered.
+    batches = [[answer(2, error=pruned), answer(0, block(0))], [answer(3, block(3)), answer(4, error=pruned)],
+               [answer(6, block(6))], [answer(1, block(1))], [answer(2, block(2), minutes=9)]]
+    for i, rows in enumerate(batches):
+        _land_one(spark, landing, i, rows)
+    streamed, whole = ChainStore(spark, _store(tmp_path, "streamed")), ChainStore(spark, _store(tmp_path, "whole"))
+    S.sync_available(streamed, _stream(spark, landing), polls(spark, 6), str(tmp_path / "checkpoint"))
+    report = _report(S.final_report(streamed))
+    assert [(r[0], r[1]) for r in report] == [(0, "loaded"), (1, "loaded"), (2, "loaded"), (3, "loaded"), (4, "pruned"), (6, "loaded")]
+    run = S.sync_once(whole, responses(spark, sum(batches, [])), polls(spark, 6))
+    assert report == _report(run.report)
+    assert _loaded(streamed) == _loaded(whole)
+
+
+def test_stored_answers_stream_as_they_load_at_once(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    answers, known = read_table(spark, folder, "node_responses"), read_table(spark, folder, "node_polls")
+    whole = ChainStore(spark, _store(tmp_path, "whole"), base=folder)
+    expected = _report(S.sync_once(whole, answers, known).report)
+    landing = str(tmp_path / "landing")
+    rows = sorted(answers.collect(), key=lambda r: (-r["height"], r["fetched_at"]))  # the highest come first
+    for i in range(3):
+        _land_one(spark, landing, i, rows[i * len(rows) // 3:(i + 1) * len(rows) // 3])
+    streamed = ChainStore(spark, _store(tmp_path, "streamed"), base=folder)
+    S.sync_available(streamed, _stream(spark, landing), known, str(tmp_path / "checkpoint"))
+    assert _report(S.final_report(streamed)) == expected
+    assert _loaded(streamed) == _loaded(whole)
+
+
+def test_reports_survive_a_stop_after_the_commit(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    _land_one(spark, landing, 0, [answer(h, block(h)) for h in range(3)])
+    store = ChainStore(spark, _store(tmp_path))
+
+    def stop(store, run):
+        raise RuntimeError("stopped after the commit")
+
+    with pytest.raises(StreamingQueryException):
+        S.sync_available(store, _stream(spark, landing), polls(spark, 4), checkpoint, on_load=stop)
+    assert store.chain().blocks.count() == 3
+    _land_one(spark, landing, 1, [answer(h, block(h)) for h in (3, 4)])
+    S.sync_available(store, _stream(spark, landing), polls(spark, 4), checkpoint, on_load=R.write_load_reports)
+    # A new checkpoint on the same store reads everything again and changes nothing.
+    S.sync_available(store, _stream(spark, landing), polls(spark, 4), str(tmp_path / "other"), on_load=R.write_load_reports)
+    assert [(r[0], r[1]) for r in _report(S.final_report(store))] == [(h, "loaded") for h in range(5)]
+    for name in (R.FEE_STATS, R.ADDRESS_REUSE):
+        assert sorted(r["height"] for r in R.collected(store, name, "height bigint").collect()) == list(range(5))
+
+
 def test_a_block_without_hash_or_height_fails(spark):
     from pyspark.sql import functions as F
 
