@@ -267,7 +267,7 @@ def sync_available(store: ChainStore, stream: DataFrame, polls: DataFrame, check
     The closing run passes over heights without an answer and pruned ones, as
     :func:`sync_once` does on a whole table. However the answers are split
     into micro-batches, the same rows are loaded; only a second, different
-    block for a height that has already loaded comes too late to fail it.
+    or invalid block for a height that has already loaded comes too late to fail it.
     """
     sync_stream(store, stream, polls, checkpoint, {"availableNow": True}, on_load, pruned_wait=True).awaitTermination()
     carries = f"{checkpoint}/sync-carry"
