@@ -1,10 +1,11 @@
 """Log-probabilities of documents under a hashed maximum-entropy model.
 
 A word's probability is that of its class, given the words before it, times
-that of the word within its class. The class comes from a softmax over hashed
-features: the last word, the last two, and the words two and three back. The
-most frequent words are classes of their own, all others are classed by their
-last letters. Words within a class are weighed by their counts in the corpus.
+that of the word within its class. Classes lie in groups, and both the group
+and the class within it come from a softmax over hashed features: the last
+word, the last two, and the words two and three back. The most frequent words
+are classes of their own, all others are classed by their last letters. Words
+within a class are weighed by their counts in the corpus.
 
 The weights are trained by gradient steps in parallel over all training
 documents: in each round every task starts from the same weights and works
@@ -27,6 +28,9 @@ from ledgerlens.session import written
 
 #: Classes: 40 by word ending, 23 frequent words, and the end of the text.
 ENDINGS, CLASSES = 40, 64
+#: Classes of a group, and the softmaxes of a feature: one over the groups, one over the classes of each.
+GROUP = 8
+CHOICES = 1 + CLASSES // GROUP
 #: Rows of the hashed feature table, frequent words told apart in features, rounds of training.
 ROWS, TOLD_APART, ROUNDS = 4096, 4096, 3
 #: A word is looked up in every task if it makes up one token in so many, or more: at most that many words.
@@ -77,7 +81,7 @@ class Lexicon:
         return at, self.words[at] == value
 
     def encode(self, doc: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class and feature rows of every token; the last feature is always on."""
+        """Class of every token, and the row of each of its features; the last feature is always on."""
         at, known = self.find(value)
         classes = (value & _U(63)).astype(np.int64)
         shown = value & _U(63)  # other words are features by their ending only
@@ -90,26 +94,44 @@ class Lexicon:
             b[k:] = np.where(doc[k:] == doc[:-k], shown[:-k], _U(77))
             back.append(b)
         parts = (back[0] ^ _U(1 << 20), back[0] * _U(3) + mix(back[1]), back[1] ^ _U(1 << 21), back[2] ^ _U(1 << 22))
-        rows = np.stack([(mix(p) % _U(ROWS)).astype(np.int32) for p in parts] + [np.full(len(value), ROWS, np.int32)], axis=1)
+        rows = np.stack([(mix(p) % _U(ROWS)).astype(np.int32) for p in parts] + [np.full(len(value), ROWS, np.int32)])
         return classes, rows
 
 
-def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = weights[rows].sum(axis=1)
-    scores -= scores.max(axis=1, keepdims=True)
-    np.exp(scores, out=scores)
-    return scores / scores.sum(axis=1, keepdims=True)
+def no_weights() -> np.ndarray:
+    """Weights before any training: a row for each choice of each feature."""
+    return np.zeros(((ROWS + 1) * CHOICES, GROUP), np.float32)
+
+
+def _choices(weights: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token's choice of a group, then every token's of a class in it: what was chosen, the weights' rows, all chances."""
+    group, first = classes // GROUP, rows * CHOICES
+    at = np.concatenate([first, first + 1 + group], axis=1).astype(np.uint16)  # sorts fastest
+    # Rows are short: take() and work by column are several times faster than indexing and sums along rows.
+    chances = weights.take(at[0], axis=0)
+    for more in at[1:]:
+        chances += weights.take(more, axis=0)
+    chances -= np.maximum.reduce(list(chances.T))[:, None]
+    np.exp(chances, out=chances)
+    chances /= (chances @ np.ones(GROUP, np.float32))[:, None]
+    return np.concatenate([group, classes % GROUP]), at, chances
+
+
+def class_chances(weights: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Probability of every token's class."""
+    chosen, _, chances = _choices(weights, classes, rows)
+    return chances[np.arange(len(chosen)), chosen].reshape(2, -1).prod(axis=0)
 
 
 def gradient_step(weights: np.ndarray, squares: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> None:
     """One step on some tokens, in place; rows that have moved much move less."""
-    slope = class_probabilities(weights, rows)
-    slope[np.arange(len(classes)), classes] -= 1
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    start = np.flatnonzero(np.append(True, flat[order][1:] != flat[order][:-1]))
-    change = np.add.reduceat(slope[order // rows.shape[1]], start)
-    used = flat[order][start]
+    chosen, at, slope = _choices(weights, classes, rows)
+    slope[np.arange(len(chosen)), chosen] -= 1
+    order = np.argsort(at.ravel(), kind="stable")
+    row = at.ravel()[order]
+    start = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+    change = np.add.reduceat(slope.take(order % len(chosen), axis=0), start)
+    used = row[start]
     squares[used] += change ** 2
     weights[used] -= RATE * change / np.sqrt(squares[used] + 1)
 
@@ -117,27 +139,27 @@ def gradient_step(weights: np.ndarray, squares: np.ndarray, classes: np.ndarray,
 def train(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """Class weights after all rounds; each training document is used in one of them."""
     known = docs.sparkSession.sparkContext.broadcast(lexicon)
-    weights = np.zeros((ROWS + 1, CLASSES), np.float32)
+    weights, width = no_weights(), CHOICES * GROUP
     for turn in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, squares, n = shared.value.copy(), np.zeros((ROWS + 1, CLASSES), np.float32), 0
+            own, squares, n = shared.value.copy(), no_weights(), 0
             for b in batches:
                 for w in scan(b["text"], lower=True):
                     classes, rows = known.value.encode(*token_stream(w))
                     for i in range(0, len(classes), STEP):
-                        gradient_step(own, squares, classes[i:i + STEP], rows[i:i + STEP])
+                        gradient_step(own, squares, classes[i:i + STEP], rows[:, i:i + STEP])
                     n += len(classes)
             if n:
                 yield pa.record_batch({"row": pa.array(np.arange(ROWS + 1)), "tokens": pa.array(np.full(ROWS + 1, float(n))),
-                                       "weights": pa.FixedSizeListArray.from_arrays(pa.array(own.astype(np.float64).ravel()), CLASSES).cast(pa.list_(pa.float64()))})
+                                       "weights": pa.FixedSizeListArray.from_arrays(pa.array(own.astype(np.float64).ravel()), width).cast(pa.list_(pa.float64()))})
 
         part = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
         moved = part.mapInArrow(learn, "row long, tokens double, weights array<double>")
         mean = moved.groupBy("row").agg(Summarizer.mean(array_to_vector("weights"), F.col("tokens")).alias("mean"))
         for r in mean.select("row", vector_to_array("mean", "float32").alias("mean")).collect():  # as many rows as the table has
-            weights[r["row"]] = r["mean"]
+            weights.reshape(-1, width)[r["row"]] = r["mean"]
     return weights
 
 
@@ -184,7 +206,7 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
                 chance = np.empty(len(doc))
                 for i in range(0, len(doc), STEP):
                     part = slice(i, i + STEP)
-                    chance[part] = class_probabilities(weights, rows[part])[np.arange(len(classes[part])), classes[part]]
+                    chance[part] = class_chances(weights, classes[part], rows[:, part])
                 at, known = lexicon.find(value)
                 n = np.log10(lexicon.counts[at[known]] + 1.0)
                 inside = np.where(classes[known] < ENDINGS, n - lexicon.class_size[classes[known]], 0)
