@@ -17,6 +17,7 @@ from ledgerlens.schema import BLOCK_DOCUMENT
 PRUNED_MESSAGE = "Block not available (pruned data)"
 
 _ENVELOPE = "result string, error struct<code:bigint,message:string>, _corrupt string"
+_BLOCK_ENVELOPE = f"result {BLOCK_DOCUMENT.simpleString()}, error struct<code:bigint,message:string>, _corrupt string"
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 
@@ -67,8 +68,7 @@ def block_json_parse(responses: DataFrame) -> DataFrame:
     time, a key identifying the answer, and ``block``, the parsed result.
     The body is parsed once, straight into the nested block schema.
     """
-    schema = f"result {BLOCK_DOCUMENT.simpleString()}, error struct<code:bigint,message:string>, _corrupt string"
-    env = F.from_json(F.col("response"), schema, _JSON_OPTIONS)
+    env = F.from_json(F.col("response"), _BLOCK_ENVELOPE, _JSON_OPTIONS)
     e = F.col("_env")
     return (responses.select(F.col("height").alias("requested_height"), "fetched_at",
                              F.xxhash64("response").alias("answer_key"), env.alias("_env"))
@@ -76,6 +76,14 @@ def block_json_parse(responses: DataFrame) -> DataFrame:
             .select("requested_height", "fetched_at", "answer_key", e["result"].alias("block")))
 
 
+def unreadable_blocks(responses: DataFrame) -> DataFrame:
+    """Answers with status 'ok' whose block has a field of the wrong type, which :func:`block_json_parse` leaves out."""
+    block = F.from_json(F.col("response"), _BLOCK_ENVELOPE, _JSON_OPTIONS)
+    return (responses.select("height", "fetched_at", _envelope(F.col("response")).alias("_env"), block.alias("_block"))
+            .where(_ok(F.col("_env")) & ~(_is_object(F.col("_block")) & F.col("_block")["result"].isNotNull()))
+            .select("height", "fetched_at"))
+
+
 def node_poll_decode(polls: DataFrame) -> DataFrame:
     """Tip heights and prune heights from the node's polls; failed polls stay visible."""
     env = _envelope(F.col("response"))

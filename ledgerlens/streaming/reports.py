@@ -97,17 +97,17 @@ def collected(store: ChainStore, name: str, schema: str) -> DataFrame:
 def quarantine_batch(batch: DataFrame, stored_blocks: DataFrame) -> DataFrame:
     """Answers of one micro-batch that cannot be loaded, with the problem and detail.
 
-    'error' for an unusable body, 'invalid' for a block missing a required
-    field, 'conflict' for a block clashing with a stored or competing block;
+    'error' for an unusable body, 'invalid' for a block with a required field
+    missing or any field of the wrong type, 'conflict' for a block clashing with a stored or competing block;
     the first that applies. Pruned answers pass.
     """
     decoded = N.rpc_response_decode(batch).select("height", "fetched_at", "status", "error_message")
     parsed = N.block_json_parse(batch)
-    validity = I.validate_blocks(parsed)
+    validity = I.validate_blocks(parsed).withColumnsRenamed({"height": "v_height", "hash": "v_hash"})
     labels = I.dedup_blocks(parsed, stored_blocks)
     per_answer = (parsed.select("requested_height", "fetched_at", "answer_key",
                                 F.col("block.height").alias("bh"), F.col("block.hash").alias("hash"))
-                  .join(validity.withColumnRenamed("height", "bh"), ["bh", "hash"], "left")
+                  .join(validity, F.col("bh").eqNullSafe(F.col("v_height")) & F.col("hash").eqNullSafe(F.col("v_hash")))
                   .join(labels.withColumnRenamed("height", "bh"), ["bh", "hash"], "left"))
     errors = decoded.where(F.col("status") == "error").select(
         "height", "fetched_at", F.lit("error").alias("problem"),
@@ -115,11 +115,13 @@ def quarantine_batch(batch: DataFrame, stored_blocks: DataFrame) -> DataFrame:
     invalid = per_answer.where(~F.col("valid")).select(
         F.col("requested_height").alias("height"), "fetched_at", F.lit("invalid").alias("problem"),
         F.col("reason").alias("detail"))
+    unreadable = N.unreadable_blocks(batch).select(
+        "height", "fetched_at", F.lit("invalid").alias("problem"), F.lit("a field of the block is unreadable").alias("detail"))
     conflict = per_answer.where(F.col("valid") & (F.col("label") == "conflicting")).select(
         F.col("requested_height").alias("height"), "fetched_at", F.lit("conflict").alias("problem"),
         F.concat(F.lit("block "), F.col("hash"), F.lit(" clashes at height "), F.col("bh").cast("string"))
         .alias("detail"))
-    return errors.unionByName(invalid).unionByName(conflict)
+    return errors.unionByName(invalid).unionByName(unreadable).unionByName(conflict)
 
 
 def quarantine_stream(store: ChainStore, stream: DataFrame, checkpoint: str, trigger: dict | None = None):

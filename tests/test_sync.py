@@ -214,3 +214,16 @@ def test_a_block_without_hash_or_height_fails(spark):
     status = {r["height"]: r for r in _height_status(answers, N.block_json_parse(answers), stored).collect()}
     assert [status[h]["status"] for h in (7, 8)] == ["failed", "failed"]
     assert "hash" in status[7]["reason"] and "height" in status[8]["reason"]
+
+
+def test_every_unusable_answer_is_quarantined(spark):
+    no_hash, no_height, unreadable = block(2), block(3), block(4) | {"size": "big"}
+    del no_hash["hash"], no_height["height"]
+    rows = responses(spark, [
+        answer(1, block(1)), answer(2, no_hash), answer(2, no_hash), answer(3, no_height), answer(4, unreadable),
+        answer(5, body="cut off {"), answer(6, error={"code": -1, "message": "Block not available (pruned data)"}),
+        answer(7, block(7)), answer(7, block(7, hash_suffix="x"))])
+    got = R.quarantine_batch(rows, spark.createDataFrame([], "height bigint, hash string")).collect()
+    assert sorted((r["height"], r["problem"]) for r in got) == [
+        (2, "invalid"), (2, "invalid"), (3, "invalid"), (4, "invalid"), (5, "error"), (7, "conflict"), (7, "conflict")]
+    assert all(r["detail"] for r in got)
