@@ -26,3 +26,10 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], COLUMNS)
+
+
+@pytest.fixture(scope="session")
+def made_up_lines():
+    """Words of invented lines, 6 to 60 long; no two lines are similar."""
+    r = random.Random(6)
+    return [["".join(r.choice("abcdefghij") for _ in range(r.randint(2, 8))) for _ in range(n)] for n in (6, 7, 8, 9, 10, 12, 14, 15, 19, 20, 24, 31, 45, 60)]

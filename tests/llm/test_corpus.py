@@ -166,6 +166,16 @@ def test_similar_lines(spark, no_docs):
     assert fuzzy_lines.line_groups(no_docs).count() == 0
 
 
+def test_lines_that_differ_by_words(spark, made_up_lines):
+    rows, expected = [], set()
+    for i, words in enumerate(made_up_lines):
+        changed = [w for k, w in enumerate(words) if k % 10 != 4] if i % 3 == 0 else ["other" if k % 5 == i % 5 else w for k, w in enumerate(words[:len(words) // 5 * 5])] + words[len(words) // 5 * 5:]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+        expected |= {(2 * i, 2, True), (2 * i + 1, 2, False)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r["doc_id"], r["group_size"], r["kept"]) for r in fuzzy_lines.line_groups(docs).collect()} == expected
+
+
 def test_licenses(spark):
     plain = "\n".join(f"an ordinary sentence number {i} about the weather and the sea" for i in range(60))
     docs = spark.createDataFrame([(1, f"{plain}\nReleased under the MIT License."), (2, f"{plain}\nThe license of the driver expired"), (3, None)], "doc_id long, text string")
