@@ -162,7 +162,7 @@ def test_similar_lines(spark, no_docs):
     line = "the committee published seventeen recommendations about municipal drainage yesterday morning"
     docs = spark.createDataFrame([(1, f"{line}\nshort one"), (2, f"{line.upper()}, 2024!\nquite another sentence about gardening without chemicals"), (3, None)], "doc_id long, text string")
     got = {(r["doc_id"], r["line"]): (r["group_size"], r["kept"]) for r in fuzzy_lines.line_groups(docs).collect()}
-    assert got == {(1, 0): (2, True), (2, 0): (2, False), (2, 1): (1, True)}
+    assert got == {(1, 0): (2, True), (1, 1): (1, True), (2, 0): (2, False), (2, 1): (1, True)}
     assert fuzzy_lines.line_groups(no_docs).count() == 0
 
 
@@ -176,6 +176,13 @@ def test_lines_that_differ_by_words(spark, made_up_lines):
     assert {(r["doc_id"], r["group_size"], r["kept"]) for r in fuzzy_lines.line_groups(docs).collect()} == expected
 
 
+def test_short_lines_and_scripts_without_blanks(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\n2019\n今日は天気がとても良いです"), (2, "all rights reserved\n2020\n今日は天気がとても悪いです"), (3, "All rights\n 2019 \n---")], "doc_id long, text string")
+    got = {(r["doc_id"], r["line"]): (r["group_size"], r["kept"]) for r in fuzzy_lines.line_groups(docs).collect()}
+    assert got == {(1, 0): (2, True), (1, 2): (2, True), (1, 3): (2, True), (2, 0): (2, False), (2, 1): (1, True), (2, 2): (2, False),
+                   (3, 0): (1, True), (3, 1): (2, False), (3, 2): (1, True)}
+
+
 def test_licenses(spark):
     plain = "\n".join(f"an ordinary sentence number {i} about the weather and the sea" for i in range(60))
     docs = spark.createDataFrame([(1, f"{plain}\nReleased under the MIT License."), (2, f"{plain}\nThe license of the driver expired"), (3, None)], "doc_id long, text string")
