@@ -2,9 +2,9 @@
 
 A logistic regression over hashed words and word pairs tells licence families
 from ordinary text. It learns from the notices below and from a bounded sample
-of the documents' own paragraphs, on which the bar for calling a paragraph a
-notice is set too. A finding counts as confirmed if the paragraph's words are
-those of a known notice. All of it is DataFrame operations and Spark ML.
+of the paragraphs of all documents, and scores every paragraph. A finding
+counts as confirmed if the paragraph's words are those of a known notice. All
+of it is DataFrame operations and Spark ML.
 """
 
 from __future__ import annotations
@@ -35,16 +35,20 @@ NOTICES = [
     ("creative-commons", "Licensed under CC BY 4.0."),
     ("creative-commons", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("public-domain", "This work has been dedicated to the public domain under the CC0 1.0 Universal dedication."),
+    ("all-rights-reserved", "All rights reserved."),
+    ("apache", "Apache-2.0"),
+    ("gpl", "GPLv3 or later"),
+    ("gpl", "Dieses Programm steht unter der GNU GPL Lizenz."),
+    ("creative-commons", "CC BY-SA 4.0"),
+    ("creative-commons", "Dieses Werk steht unter einer Creative Commons Lizenz."),
+    ("public-domain", "CC0"),
 ]
 #: Sentences that speak of licences without being notices.
 OTHER_TALK = ["You need a license to drive a car in this state.", "The permission of the owner is needed to copy the file.",
               "Her work was released to the public last year.", "The new version of the software is free of charge."]
-#: Every notice has one of these; a paragraph without any isn't looked at further.
-MARKERS = r"(?i)licen[cs]|permi(?:ssion|tted)|redistribut|copyright|public domain|creative commons"
 FAMILIES = ["none", *sorted({family for family, _ in NOTICES})]
-#: Paragraphs of the corpus that the classifier learns from, at most, and share of them that may pass for notices.
+#: Paragraphs of the corpus that the classifier learns from, at most.
 BACKGROUND_ROWS = 4000
-FALSE_ALARMS = 0.001
 #: Least share of a paragraph's and a notice's words that they have in common.
 CONFIRMED = 0.6
 
@@ -54,9 +58,21 @@ def _words(text: Column) -> Column:
 
 
 def _paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return (docs.where(F.col(text).rlike(MARKERS)).select(F.col(key).alias("key"), F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("paragraph", "content"))
-            .where(F.col("content").rlike(MARKERS))
-            .withColumn("words", _words(F.col("content"))))
+    return (docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("paragraph", "content"))
+            .where(F.col("content").rlike(r"[\p{L}\p{N}]")))
+
+
+def _background(paragraphs: DataFrame) -> DataFrame:
+    """``words`` of different paragraphs from all documents, without those that hold a known notice or most of one.
+
+    They are chosen by a hash of their text, whatever the order of the rows.
+    """
+    place = F.xxhash64("content")
+    one_in = paragraphs.count() // (8 * BACKGROUND_ROWS) + 1
+    some = paragraphs.where(F.pmod(place, F.lit(one_in)) == 0).select("content", place.alias("place")).distinct().orderBy("place", "content").limit(BACKGROUND_ROWS)
+    known = F.array(*(_words(F.lit(t)) for _, t in NOTICES))
+    holds = lambda n: F.size(F.array_intersect("words", n)) >= CONFIRMED * F.size(F.array_distinct(n))
+    return some.select(_words(F.col("content")).alias("words")).where(~F.exists(known, holds))
 
 
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -73,18 +89,16 @@ def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     # Notices are also learnt from their halves, since they are often cut by line ends.
     halves = [(" ".join(part), y) for t, y in stated for w in [t.split()] if len(w) > 12 for part in (w[:len(w) // 2], w[len(w) // 2:])]
     notices = spark.createDataFrame(stated + halves, "content string, label double").select(_words(F.col("content")).alias("words"), "label")
-    background = (docs.select(F.explode(F.split(F.col(text), "\n")).alias("content")).where(~F.col("content").rlike(MARKERS))
-                  .limit(BACKGROUND_ROWS).select(_words(F.col("content")).alias("words"), F.lit(0.0).alias("label"), (F.rand(3) < 0.5).alias("held")))
-    background = written(background, "license-background")
-    rows = notices.withColumn("weight", F.lit(20.0)).unionByName(background.where("not held").drop("held").withColumn("weight", F.lit(1.0)))
+    paragraphs = _paragraphs(docs, key, text)
+    background = _background(paragraphs).withColumn("label", F.lit(0.0))
+    rows = notices.withColumn("weight", F.lit(20.0)).unionByName(background.withColumn("weight", F.lit(1.0)))
     model = Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="one", numFeatures=1 << 10, binary=True), NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 10, binary=True), VectorAssembler(inputCols=["one", "two"], outputCol="features"),
+        HashingTF(inputCol="words", outputCol="one", numFeatures=1 << 14, binary=True), NGram(n=2, inputCol="words", outputCol="pairs"),
+        HashingTF(inputCol="pairs", outputCol="two", numFeatures=1 << 14, binary=True), VectorAssembler(inputCols=["one", "two"], outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25, family="multinomial")]).fit(written(rows, "license-examples"))
 
-    chances = lambda df: model.transform(df).withColumn("chances", vector_to_array("probability"))
-    bar = chances(background.where("held")).agg(F.percentile_approx(1 - F.col("chances")[0], 1 - FALSE_ALARMS, 10_000)).first()[0] or 0.0
-    found = chances(_paragraphs(docs, key, text)).where(1 - F.col("chances")[0] > max(0.5, bar))
+    scored = model.transform(paragraphs.withColumn("words", _words(F.col("content")))).withColumn("chances", vector_to_array("probability"))
+    found = scored.where(F.col("chances")[0] < 0.5)
     best = F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("chances", best).cast("int"))
     known = F.array(*(F.struct(F.lit(f).alias("family"), _words(F.lit(t)).alias("words")) for f, t in NOTICES))

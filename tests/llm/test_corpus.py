@@ -188,3 +188,11 @@ def test_licenses(spark):
     docs = spark.createDataFrame([(1, f"{plain}\nReleased under the MIT License."), (2, f"{plain}\nThe license of the driver expired"), (3, None)], "doc_id long, text string")
     got = [(r["doc_id"], r["paragraph"], r["family"]) for r in licenses.find_licenses(docs).where("confirmed").collect()]
     assert got == [(1, 60, "mit")]
+
+
+def test_licenses_in_few_words(spark):
+    plain = "\n".join(f"an ordinary sentence number {i} about the weather and the sea" for i in range(60))
+    notices = {"All rights reserved.": "all-rights-reserved", "GPLv3 or later": "gpl", "CC BY-SA 4.0": "creative-commons", "CC0": "public-domain", "Apache-2.0": "apache"}
+    docs = spark.createDataFrame([(i, f"{plain}\n{notice}") for i, notice in enumerate(notices)], "doc_id long, text string")
+    got = {r["content"]: r["family"] for r in licenses.find_licenses(docs).collect()}
+    assert got == notices
