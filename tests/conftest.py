@@ -1,20 +1,12 @@
-import datetime
-import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-CHAIN = ["blocks", "txs", "tx_inputs", "tx_outputs"]
-SOURCES = CHAIN + ["node_responses", "node_polls", "questions", "model_replies"]
-
-
-def data_dir(scale: str) -> str:
-    return f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/{scale}"
+from tabledata import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -34,29 +26,3 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sf001():
     return data_dir("sf0.01")
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.sql("SET TimeZone = 'UTC'")
-    for t in SOURCES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def normalise(rows):
-    """Rows as sorted tuples, numbers compared by value."""
-    out = []
-    for r in rows:
-        vals = []
-        for v in r:
-            if isinstance(v, float):
-                vals.append(round(v, 9))
-            elif isinstance(v, datetime.datetime) and v.tzinfo is not None:
-                vals.append(v.astimezone(datetime.timezone.utc).replace(tzinfo=None))
-            elif hasattr(v, "as_tuple"):
-                vals.append(int(v) if v == int(v) else float(v))
-            else:
-                vals.append(v)
-        out.append(tuple(vals))
-    return sorted(out, key=repr)

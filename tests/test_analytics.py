@@ -4,7 +4,7 @@ import pytest
 
 from ledgerlens.operators import analytics as A
 from ledgerlens.plans import jobs as J
-from conftest import data_dir, duck, normalise
+from tabledata import data_dir, duck, normalise
 
 PAIRS = [
     (J.latest_high_fee_blocks, A.HIGH_FEE_BLOCKS_SQL),

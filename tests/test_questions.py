@@ -6,7 +6,7 @@ import pytest
 
 from ledgerlens.chain import empty_chain, read_chain
 from ledgerlens.plans import questions as QS
-from conftest import data_dir
+from tabledata import data_dir
 
 
 @pytest.mark.parametrize("reply", [

@@ -12,7 +12,7 @@ from ledgerlens.sources.store import ChainStore
 from ledgerlens.streaming import reports as R
 from ledgerlens.streaming import sync as S
 from chainmaker import answer, block, polls, responses
-from conftest import data_dir
+from tabledata import data_dir
 
 
 def _store(tmp_path, name="store"):
