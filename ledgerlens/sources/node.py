@@ -48,17 +48,24 @@ def rpc_response_decode(responses: DataFrame) -> DataFrame:
                           message.alias("error_message"))
 
 
-def answer_errors(responses: DataFrame) -> DataFrame:
-    """Per answer: the error message and whether it reports a pruned block.
+def read_answers(responses: DataFrame) -> DataFrame:
+    """Status, error message and parsed ``block`` of every answer, each body read once.
 
-    Only the envelope's error is materialised, so a multi-megabyte result is
-    skipped by the parser rather than copied.
+    ``status`` is that of :func:`rpc_response_decode`. An 'ok' answer without a
+    block has a field of the wrong type. Only answers without a readable
+    block are looked at a second time, for their kind of failure.
     """
-    env = F.from_json(F.col("response"), "error struct<code:bigint,message:string>, _corrupt string",
-                      _JSON_OPTIONS)
-    message = F.when(env.isNotNull() & env["_corrupt"].isNull(), env["error"]["message"])
-    return responses.select("height", message.alias("error_message"),
-                            F.coalesce(message.contains(PRUNED_MESSAGE), F.lit(False)).alias("pruned"))
+    parsed = F.from_json(F.col("response"), _BLOCK_ENVELOPE, _JSON_OPTIONS)
+    staged = responses.select("height", "fetched_at", F.xxhash64("response").alias("answer_key"), "response", parsed.alias("_env"))
+    e = F.col("_env")
+    readable = _is_object(e) & e["error"].isNull() & e["result"].isNotNull()
+    staged = staged.select("height", "fetched_at", "answer_key", F.when(readable, e["result"]).alias("block"),
+                           F.when(~F.coalesce(readable, F.lit(False)), _envelope(F.col("response"))).alias("_text"))
+    t = F.col("_text")
+    message = F.when(_is_object(t), t["error"]["message"])
+    status = (F.when(F.col("block").isNotNull() | _ok(t), "ok")
+              .when(F.coalesce(message.contains(PRUNED_MESSAGE), F.lit(False)), "pruned").otherwise("error"))
+    return staged.select("height", "fetched_at", "answer_key", status.alias("status"), message.alias("error_message"), "block")
 
 
 def block_json_parse(responses: DataFrame) -> DataFrame:

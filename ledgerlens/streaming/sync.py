@@ -57,61 +57,77 @@ class SyncRun:
     load_id: int | None = None
 
 
-def _height_status(responses: DataFrame, parsed: DataFrame, stored_blocks: DataFrame) -> DataFrame:
-    """Per requested height: status before the failure cut, the hash, and a reason."""
-    errors = N.answer_errors(responses)
-    usable = parsed.select(F.col("requested_height").alias("height")).distinct().withColumn("has_ok", F.lit(True))
-    per_height = (errors.groupBy("height").agg(
-        F.max(F.when(F.col("pruned"), 1)).isNotNull().alias("has_pruned"),
-        F.max("error_message").alias("error_message"))
-        .join(usable, "height", "left")
-        .withColumn("has_ok", F.coalesce("has_ok", F.lit(False))))
-    labels = I.dedup_blocks(parsed.where(F.col("block.height") == F.col("requested_height")), stored_blocks)
-    blocks = (parsed.select(F.col("requested_height").alias("height"), F.col("block.hash").alias("hash"),
-                            F.col("block.height").alias("block_height"), I.first_missing(F.col("block")).alias("reason"))
-              .withColumn("valid", F.col("reason").isNull()))
-    per_block = blocks.groupBy("height").agg(
-        F.count_distinct("hash").alias("hashes"), F.min("hash").alias("hash"),
-        F.min("block_height").alias("lo_h"), F.max("block_height").alias("hi_h"),
-        F.min(F.col("valid").cast("int")).alias("valid"), F.min("reason").alias("reason"))
-    stored_clash = (labels.where(F.col("label") == "conflicting")
-                    .join(stored_blocks.select("height").distinct(), "height", "left_semi")
-                    .select("height", F.lit(True).alias("stored_clash")))
-    status = per_height.join(per_block, "height", "left").join(stored_clash, "height", "left")
-    no_ok = ~F.col("has_ok") | F.col("hashes").isNull()
-    failed_reason = (
-        F.when(no_ok, F.concat(F.lit("no usable answer: "), F.coalesce("error_message", F.lit("unreadable body"))))
-        .when(F.col("hashes") > 1, F.lit("answers name two different blocks"))
-        .when((F.col("lo_h") != F.col("height")) | (F.col("hi_h") != F.col("height")),
-              F.lit("answer is a block of another height"))
-        .when(F.col("valid") == 0, F.col("reason"))
-        .when(F.col("stored_clash").isNotNull(), F.lit("conflicts with a stored block")))
-    return status.select(
-        "height",
-        F.when(no_ok & F.col("has_pruned"), "pruned").when(failed_reason.isNotNull(), "failed")
-        .otherwise("usable").alias("status"),
-        F.when(~no_ok, F.col("hash")).alias("hash"),
-        F.when(~(no_ok & F.col("has_pruned")), failed_reason).alias("reason"))
-
-
-def _packed_ids(first_height: int, next_ids: list[int]):
-    off = F.col("height") - F.lit(first_height)
+def height_status(answers: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """Per requested height of :func:`~ledgerlens.sources.node.read_answers` rows: 'usable', 'pruned' or 'failed', its hash, and a reason.
+
+    ``asked`` (height, asked_hash) names the block that was asked for; an
+    answer with another one fails the height.
+    """
+    b, ok = F.col("block"), F.col("status") == "ok"
+    per = answers.select("height", "status", "error_message", b["hash"].alias("hash"), b["height"].alias("block_height"),
+                         F.when(ok, F.when(b.isNull(), F.lit("a field of the block is unreadable")).otherwise(I.first_missing(b))).alias("reason"))
+    per = per.groupBy("height").agg(
+        F.max(ok).alias("has_ok"), F.max(F.col("status") == "pruned").alias("has_pruned"), F.max("error_message").alias("message"),
+        F.count_distinct("hash").alias("hashes"), F.min("hash").alias("hash"), F.min("reason").alias("reason"),
+        F.max(ok & (F.col("block_height") != F.col("height"))).alias("elsewhere"))
+    per = per.join(asked, "height", "left") if asked is not None else per.withColumn("asked_hash", F.lit(None).cast("string"))
+    reason = (F.when(~F.col("has_ok"), F.concat(F.lit("no usable answer: "), F.coalesce("message", F.lit("unreadable body"))))
+              .when(F.col("hashes") > 1, F.lit("answers name two different blocks"))
+              .when(F.col("elsewhere"), F.lit("answer is a block of another height"))
+              .when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(F.col("hash") != F.col("asked_hash"), F.lit("answer is another block than the one asked for")))
+    pruned = ~F.col("has_ok") & F.col("has_pruned")
+    return per.select("height", F.when(pruned, "pruned").when(reason.isNotNull(), "failed").otherwise("usable").alias("status"),
+                      F.when(F.col("has_ok"), F.col("hash")).alias("hash"), F.when(~pruned, reason).alias("reason"))
+
+
+def stored_rows(blocks: DataFrame, kept: DataFrame, next_ids: list[int], loaded_at: _dt.datetime | None = None,
+                legacy_address: bool = False) -> dict[str, DataFrame]:
+    """Rows of the four tables for parsed blocks of different heights, with ids in chain order from ``next_ids`` on.
+
+    ``kept`` (block_hash, tx_index) names the transactions to store. Each table
+    also has the block's ``height``.
+    """
+    first = blocks.agg(F.min("height")).scalar()
+    off = F.col("height") - first
     block_id = F.lit(next_ids[0]) + off
     tx_id = F.lit(next_ids[1]) + F.shiftleft(off, 20) + F.col("tx_index")
-    return block_id, tx_id, off
+    child_base = F.shiftleft(off, 40) + F.shiftleft(F.col("tx_index"), 20)
+    stamp = F.lit(loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)).cast("timestamp")
+    of_kept = lambda rows: rows.join(kept, ["block_hash", "tx_index"], "left_semi")
+    tables = {
+        "blocks": I.flatten_blocks(blocks).withColumn("id", block_id),
+        "txs": of_kept(I.flatten_transactions(blocks)).withColumn("id", tx_id).withColumn("block_id", block_id),
+        "tx_inputs": (of_kept(I.flatten_inputs(blocks)).withColumn("transaction_id", tx_id)
+                      .withColumn("id", F.lit(next_ids[2]) + child_base + F.col("vin_index"))),
+        "tx_outputs": (of_kept(I.flatten_outputs(blocks, legacy_address)).withColumn("transaction_id", tx_id)
+                       .withColumn("id", F.lit(next_ids[3]) + child_base + F.col("position"))),
+    }
+    return {name: rows.withColumn("created_at", stamp) for name, rows in tables.items()}
+
+
+def counts_and_ids(tables: dict[str, DataFrame], next_ids: list[int]) -> tuple[dict[int, tuple[int, ...]], list[int]]:
+    """Rows added per height to transactions, inputs and outputs, and the highest id of each table."""
+    found, max_ids = [], []
+    for rows, start in zip(tables.values(), next_ids):
+        per = rows.groupBy("height").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last")).collect()  # a row a block
+        found.append({r["height"]: r["n"] for r in per})
+        max_ids.append(max([r["last"] for r in per], default=start - 1))
+    return {h: tuple(n.get(h, 0) for n in found[1:]) for h in found[0]}, max_ids
 
 
 def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id: int | None = None,
               loaded_at: _dt.datetime | None = None, max_heights: int | None = None,
               legacy_address: bool = False, gaps_wait: bool = False, pruned_wait: bool = False,
-              batch: str | None = None) -> SyncRun:
+              batch: str | None = None, asked: DataFrame | None = None) -> SyncRun:
     """One sync run over a table of node answers; see the module docstring.
 
     ``max_heights`` leaves heights beyond the lowest so many to the next run.
     Where more answers are to come, ``gaps_wait`` holds heights back behind
     one without any answer, and ``pruned_wait`` behind a pruned one, which may
     still get a good answer. ``batch`` names the run: if a run of that name
-    was committed before, it is returned and nothing changes.
+    was committed before, it is returned and nothing changes. ``asked`` is as
+    for :func:`height_status`.
     """
     spark = store.spark
     state = store.state()
@@ -119,7 +135,6 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
         done = state["batches"][batch]
         return SyncRun(store.report(done["run_id"]), done["cursor"], done["run_id"], done["load_id"])
     run_id = state["last_run"] + 1 if run_id is None else run_id
-    chain = store.chain(state)
     cursor = store.cursor(state)
     bounds = N.node_tip_and_prune(polls).first()
     tip, prune = bounds["tip"], bounds["prune_height"]
@@ -127,79 +142,55 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
     if tip is None or max(cursor + 1, prune) > tip:
         return SyncRun(empty, cursor, run_id)
     start = max(cursor + 1, prune)
-    window = responses.where(F.col("height").between(start, tip)).dropDuplicates()
-    pending = window.select("height").distinct().orderBy("height")
-    heights = [r["height"] for r in (pending if max_heights is None else pending.limit(max_heights)).collect()]
-    if not heights:
-        return SyncRun(empty, cursor, run_id)
-    window = window.where(F.col("height") <= heights[-1])
-    parsed = N.block_json_parse(window).persist(StorageLevel.MEMORY_AND_DISK)
-    status_rows = _height_status(window, parsed, chain.blocks).orderBy("height").collect()
-
-    first_failed = next((r["height"] for r in status_rows if r["status"] == "failed"), None)
-    held = next((r["height"] for i, r in enumerate(status_rows)
-                 if gaps_wait and r["height"] != start + i or pruned_wait and r["status"] == "pruned"), None)
-    final = []
-    for r in status_rows:
-        s = r["status"]
-        if first_failed is not None and r["height"] > first_failed or held is not None and r["height"] >= held:
-            s = "waiting"
-        elif s == "usable":
-            s = "loaded"
-        final.append((r["height"], s, r["hash"] if s == "loaded" else None, r["reason"] if s in ("failed",) else None))
-    loaded = [h for h, s, _, _ in final if s == "loaded"]
-    skipped = [h for h, s, _, _ in final if s in ("loaded", "pruned")]
-    new_cursor = max([cursor] + skipped)
-
-    def write_report(counts: dict[int, tuple[int, int, int]]) -> DataFrame:
-        rows = [(h, s, hs, *counts.get(h, (0, 0, 0)), why) for h, s, hs, why in final]
-        return store.write_report(run_id, spark.createDataFrame(rows, REPORT_SCHEMA))
-
-    # The report is written before the commit, so that no committed load lacks one.
-    if loaded:
-        # Status already required every copy to validate and to name this height.
-        disk = StorageLevel.MEMORY_AND_DISK
-        chosen = (I.one_copy_per_block(parsed.where(F.col("block.height") == F.col("requested_height")))
-                  .join(spark.createDataFrame([(h,) for h in loaded], "height bigint"), "height", "left_semi")).persist(disk)
-        kept = (I.dedup_transactions(chosen, chain.txs).where("kept")
-                .select("block_hash", "tx_index")).persist(disk)
-        next_ids = store.next_ids(state)
-        first = loaded[0]
-        block_id, tx_id, off = _packed_ids(first, next_ids)
-        loaded_at = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        stamp = F.lit(loaded_at).cast("timestamp")
-        child_base = F.shiftleft(off, 40) + F.shiftleft(F.col("tx_index"), 20)
-        tables = {
-            "blocks": I.flatten_blocks(chosen).withColumn("id", block_id).withColumn("created_at", stamp),
-            "txs": (I.flatten_transactions(chosen).join(kept, ["block_hash", "tx_index"], "left_semi")
-                    .withColumn("id", tx_id).withColumn("block_id", block_id).withColumn("created_at", stamp)),
-            "tx_inputs": (I.flatten_inputs(chosen).join(kept, ["block_hash", "tx_index"], "left_semi")
-                          .withColumn("transaction_id", tx_id)
-                          .withColumn("id", F.lit(next_ids[2]) + child_base + F.col("vin_index"))
-                          .withColumn("created_at", stamp)),
-            "tx_outputs": (I.flatten_outputs(chosen, legacy_address).join(kept, ["block_hash", "tx_index"], "left_semi")
-                           .withColumn("transaction_id", tx_id)
-                           .withColumn("id", F.lit(next_ids[3]) + child_base + F.col("position"))
-                           .withColumn("created_at", stamp)),
-        }
-        tables = {n: df.persist(disk) for n, df in tables.items()}
-        per_height = {}
-        max_ids = []
-        for name, start_id in zip(tables, next_ids):
-            rows = tables[name].groupBy("height").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")).collect()
-            per_height[name] = {r["height"]: r["n"] for r in rows}
-            max_ids.append(max([r["m"] for r in rows], default=start_id - 1))
-        counts = {h: (per_height["txs"].get(h, 0), per_height["tx_inputs"].get(h, 0),
-                      per_height["tx_outputs"].get(h, 0)) for h in loaded}
-        report = write_report(counts)
-        store.write_load(first, run_id, tables, new_cursor, max_ids, batch)
-        for df in [chosen, kept, *tables.values()]:
-            df.unpersist()
-    else:
-        report = write_report({})
-        if new_cursor > cursor:
-            store.write_cursor(run_id, new_cursor, batch)
-    parsed.unpersist()
+    disk, held_rows = StorageLevel.MEMORY_AND_DISK, []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        held_rows.append(rows.persist(disk))
+        return rows
+
+    try:
+        answers = keep(N.read_answers(responses.where(F.col("height").between(start, tip))))
+        ordered = height_status(answers, asked).orderBy("height")
+        status_rows = (ordered if max_heights is None else ordered.limit(max_heights)).collect()
+        if not status_rows:
+            return SyncRun(empty, cursor, run_id)
+
+        first_failed = next((r["height"] for r in status_rows if r["status"] == "failed"), None)
+        held = next((r["height"] for i, r in enumerate(status_rows)
+                     if gaps_wait and r["height"] != start + i or pruned_wait and r["status"] == "pruned"), None)
+        final = []
+        for r in status_rows:
+            s = r["status"]
+            if first_failed is not None and r["height"] > first_failed or held is not None and r["height"] >= held:
+                s = "waiting"
+            elif s == "usable":
+                s = "loaded"
+            final.append((r["height"], s, r["hash"] if s == "loaded" else None, r["reason"] if s == "failed" else None))
+        loaded = [h for h, s, _, _ in final if s == "loaded"]
+        new_cursor = max([cursor] + [h for h, s, _, _ in final if s in ("loaded", "pruned")])
+
+        def write_report(counts: dict[int, tuple[int, ...]]) -> DataFrame:
+            rows = [(h, s, hs, *counts.get(h, (0, 0, 0)), why) for h, s, hs, why in final]
+            return store.write_report(run_id, spark.createDataFrame(rows, REPORT_SCHEMA))
+
+        # The report is written before the commit, so that no committed load lacks one.
+        if loaded:
+            # Status already required every copy to validate and to name this height.
+            usable = answers.where(F.col("block").isNotNull()).withColumnRenamed("height", "requested_height")
+            chosen = keep(I.one_copy_per_block(usable).join(spark.createDataFrame([(h,) for h in loaded], "height bigint"), "height", "left_semi"))
+            kept = keep(I.dedup_transactions(chosen, store.table("txs", state)).where("kept").select("block_hash", "tx_index"))
+            next_ids = store.next_ids(state)
+            tables = {name: keep(rows) for name, rows in stored_rows(chosen, kept, next_ids, loaded_at, legacy_address).items()}
+            counts, max_ids = counts_and_ids(tables, next_ids)
+            report = write_report(counts)
+            store.write_load(loaded[0], run_id, tables, new_cursor, max_ids, batch)
+        else:
+            report = write_report({})
+            if new_cursor > cursor:
+                store.write_cursor(run_id, new_cursor, batch)
+    finally:
+        for rows in held_rows:
+            rows.unpersist()
     return SyncRun(report, new_cursor, run_id, loaded[0] if loaded else None)
 
 

@@ -204,14 +204,12 @@ def test_a_block_without_hash_or_height_fails(spark):
     from pyspark.sql import functions as F
 
     from ledgerlens.sources import node as N
-    from ledgerlens.streaming.sync import _height_status
 
     # Made-up answers whose blocks lack a field.
     rows = [(7, '{"result": {"height": 7, "tx": []}, "error": null}'), (8, '{"result": {"hash": "ab", "tx": []}, "error": null}')]
     answers = spark.createDataFrame([(h, "getblock", 200, body) for h, body in rows], "height long, method string, http_status long, response string")
     answers = answers.withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp"))
-    stored = spark.createDataFrame([], "height long, hash string")
-    status = {r["height"]: r for r in _height_status(answers, N.block_json_parse(answers), stored).collect()}
+    status = {r["height"]: r for r in S.height_status(N.read_answers(answers)).collect()}
     assert [status[h]["status"] for h in (7, 8)] == ["failed", "failed"]
     assert "hash" in status[7]["reason"] and "height" in status[8]["reason"]
 
@@ -227,3 +225,12 @@ def test_every_unusable_answer_is_quarantined(spark):
     assert sorted((r["height"], r["problem"]) for r in got) == [
         (2, "invalid"), (2, "invalid"), (3, "invalid"), (4, "invalid"), (5, "error"), (7, "conflict"), (7, "conflict")]
     assert all(r["detail"] for r in got)
+
+
+def test_an_unreadable_block_is_not_passed_over_as_pruned(spark, tmp_path):
+    pruned = {"code": -1, "message": "Block not available (pruned data)"}
+    store = ChainStore(spark, _store(tmp_path))
+    rows = [answer(0, block(0)), answer(1, error=pruned), answer(1, block(1) | {"size": "big"}), answer(2, block(2))]
+    run = S.sync_once(store, responses(spark, rows), polls(spark, 2))
+    assert _status(run) == {0: "loaded", 1: "failed", 2: "waiting"} and run.cursor == 0
+    assert "unreadable" in run.report.where("height = 1").first()["reason"]
