@@ -7,11 +7,11 @@ set aside before any join on previous_txid and rejoin the result unmatched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.chain import Chain
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, written
 
 COINBASE_TXID = ""
 DEC = "decimal(38,0)"
@@ -127,6 +127,60 @@ FROM r GROUP BY height
 """
 
 
+#: Heights over which one task sums the balance of an address.
+HEIGHTS_PER_RANGE = 2016
+
+
+def address_balance_history(chain: Chain, heights_per_range: int = HEIGHTS_PER_RANGE) -> DataFrame:
+    """Per address and height at which it received or spent: both sums, and the balance afterwards.
+
+    Outputs and inputs of unstored transactions or blocks are left out. An
+    output that several inputs spend is spent at the lowest of their heights.
+    An address's heights are dealt to ranges; balances run within a range, on
+    top of the sums of the ranges before it, so a busy address is no single task.
+    """
+    blocks = chain.blocks.select(F.col("id").alias("block_id"), "height")
+    placed = chain.txs.select(F.col("id").alias("transaction_id"), "block_id").join(blocks, "block_id").select("transaction_id", "height")
+    none = F.lit(0).cast(DEC)
+    received = (chain.tx_outputs.where(F.col("address").isNotNull()).select("transaction_id", "address", "value").join(placed, "transaction_id")
+                .select("address", "height", F.col("value").cast(DEC).alias("received"), none.alias("spent")))
+    spent = (_resolved_inputs(chain).where(F.col("spent_address").isNotNull()).join(placed, "transaction_id")
+             .groupBy("spent_output_id", "spent_address", "spent_value", "funding_block_id").agg(F.min("height").alias("height"))
+             .join(blocks.select(F.col("block_id").alias("funding_block_id")), "funding_block_id", "left_semi")
+             .select(F.col("spent_address").alias("address"), "height", none.alias("received"), F.col("spent_value").cast(DEC).alias("spent")))
+    per = (received.unionByName(spent).groupBy("address", "height")
+           .agg(F.sum("received").cast(DEC).alias("received"), F.sum("spent").cast(DEC).alias("spent"))
+           .withColumn("_range", F.floor(F.col("height") / heights_per_range)))
+    per = written(per, "address-heights")
+    change = F.sum(F.col("received") - F.col("spent"))
+    earlier = Window.partitionBy("address").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (per.groupBy("address", "_range").agg(change.alias("_change"))
+              .select("address", "_range", F.coalesce(F.sum("_change").over(earlier), none).alias("_before")))
+    within = Window.partitionBy("address", "_range").orderBy("height")
+    return (per.withColumn("_within", change.over(within)).join(before, ["address", "_range"])
+            .select("address", "height", "received", "spent", (F.col("_before") + F.col("_within")).cast(DEC).alias("balance")))
+
+
+ADDRESS_BALANCE_HISTORY_SQL = """
+WITH p AS (SELECT t.id, t.txid, b.height FROM txs t JOIN blocks b ON b.id = t.block_id),
+ox AS (
+  SELECT t.txid, o.vout, min(o.id) AS oid FROM tx_outputs o JOIN txs t ON o.transaction_id = t.id
+  GROUP BY t.txid, o.vout),
+s AS (
+  SELECT ox.oid, min(p.height) AS height FROM tx_inputs i JOIN p ON p.id = i.transaction_id
+  JOIN ox ON ox.txid = i.previous_txid AND ox.vout = i.previous_vout GROUP BY ox.oid),
+e AS (
+  SELECT o.address, p.height, o.value AS received, 0 AS spent FROM tx_outputs o JOIN p ON p.id = o.transaction_id
+  UNION ALL
+  SELECT o.address, s.height, 0, o.value FROM tx_outputs o JOIN p ON p.id = o.transaction_id JOIN s ON s.oid = o.id),
+g AS (SELECT address, height, sum(received) AS received, sum(spent) AS spent FROM e
+      WHERE address IS NOT NULL GROUP BY address, height)
+SELECT address, height, received::DECIMAL(38,0) AS received, spent::DECIMAL(38,0) AS spent,
+       (sum(received - spent) OVER (PARTITION BY address ORDER BY height))::DECIMAL(38,0) AS balance
+FROM g
+"""
+
+
 def funding_edges(chain: Chain) -> DataFrame:
     """(child, parent) txid pairs: an input of child spends an output of stored parent."""
     child = chain.txs.select(F.col("id").alias("transaction_id"), F.col("txid").alias("child"))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.chain import read_chain, read_table
 from ledgerlens.operators import ingest as I
+from ledgerlens.operators.repair import repair
 from ledgerlens.session import fresh_folder, use_utc
 from ledgerlens.sources import node as N
+from ledgerlens.sources.node_session import RecordedNode
 from ledgerlens.sources.store import ChainStore
 from ledgerlens.streaming import reports as R
 from ledgerlens.streaming import sync as S
@@ -91,6 +93,36 @@ def sync_batch(spark: SparkSession, folder: str) -> DataFrame:
     return run.report.select(*S.REPORT_COLUMNS)
 
 
+def _recorded_node(spark: SparkSession, folder: str) -> RecordedNode:
+    use_utc(spark)
+    return RecordedNode(read_table(spark, folder, "node_calls"))
+
+
+def fetched_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The node's answer for every height from the lowest stored block to its tip, as a sync would fetch them."""
+    node = _recorded_node(spark, folder)
+    first = read_table(spark, folder, "blocks").agg(F.coalesce(F.min("height"), F.lit(0))).first()[0]
+    tip = N.node_tip_and_prune(node.polls()).first()["tip"]
+    return node.blocks(first, -1 if tip is None else tip)
+
+
+def sync_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """One sync cycle with the recorded node on top of the stored tables; returns its per-height report."""
+    run = S.sync_from_node(_store(spark, folder, "chain-store"), _recorded_node(spark, folder))
+    return run.report.select(*S.REPORT_COLUMNS)
+
+
+def replaced_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stored blocks that the recorded node's chain has left; returns what changed at each height."""
+    return S.replace_stale_blocks(_store(spark, folder, "chain-store"), _recorded_node(spark, folder))
+
+
+def repaired_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill addresses and links that the stored tables lack; returns the cells filled."""
+    use_utc(spark)
+    return repair(_store(spark, folder, "chain-store"))
+
+
 def loaded_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids a sync run gave the loaded rows, with each child's parent id."""
     use_utc(spark)

@@ -11,6 +11,7 @@ from ledgerlens.operators import addresses as AD
 from ledgerlens.operators import approx as AP
 from ledgerlens.operators import block_reports as BR
 from ledgerlens.operators import lookup as LK
+from ledgerlens.operators import owners as OW
 from ledgerlens.operators import quality as QA
 from ledgerlens.operators import spends as SP
 from ledgerlens.operators import analytics as A
@@ -295,3 +296,20 @@ def cleaned_statements(spark: SparkSession, folder: str) -> DataFrame:
 def answers(spark: SparkSession, folder: str) -> DataFrame:
     questions, replies = _questions(spark, folder)
     return QS.answer_questions(_chain(spark, folder), questions, QS.recorded_completions(questions, replies))
+
+
+def question_results(spark: SparkSession, folder: str) -> DataFrame:
+    questions, replies = _questions(spark, folder)
+    return QS.question_report(_chain(spark, folder), questions, QS.recorded_completions(questions, replies))
+
+
+def clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return OW.address_clusters(_chain(spark, folder))
+
+
+def payments(spark: SparkSession, folder: str) -> DataFrame:
+    return OW.owner_payments(_chain(spark, folder))
+
+
+def balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    return SP.address_balance_history(_chain(spark, folder))

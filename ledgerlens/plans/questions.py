@@ -11,8 +11,12 @@ texts pass through Spark's driver.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
+from threading import Lock
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -54,6 +58,7 @@ def register_views(chain: Chain) -> None:
     register_sql_functions(chain.blocks.sparkSession)
 
 
+_PLANNING = Lock()
 _TRAILING = re.compile(r"[\s;]+$")
 
 
@@ -66,12 +71,13 @@ def read_only_sql(spark: SparkSession, statement: str) -> DataFrame:
     body = _TRAILING.sub("", statement or "")
     if not body.strip():
         raise ValueError("empty statement")
-    previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
-    spark.conf.set("spark.sql.runSQLOnFiles", "false")
-    try:
-        return spark.sql(f"SELECT * FROM (\n{body}\n)")
-    finally:
-        spark.conf.set("spark.sql.runSQLOnFiles", previous)
+    with _PLANNING:  # the switch is the session's, and statements may be planned side by side
+        previous = spark.conf.get("spark.sql.runSQLOnFiles", "true")
+        spark.conf.set("spark.sql.runSQLOnFiles", "false")
+        try:
+            return spark.sql(f"SELECT * FROM (\n{body}\n)")
+        finally:
+            spark.conf.set("spark.sql.runSQLOnFiles", previous)
 
 
 def adhoc_sql(chain: Chain, statement: str) -> DataFrame:
@@ -155,47 +161,105 @@ def _distinct_names(names: list[str]) -> list[str]:
     return out
 
 
-def answer_questions(chain: Chain, questions: DataFrame, completions: DataFrame) -> DataFrame:
-    """Question, statement, and its rows as JSON objects or an error, per question.
+def run_statements(spark: SparkSession, statements: list[str], at_once: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Run each statement over the registered views.
 
-    ``completions`` holds ``question_id, completion, error`` (from
-    :func:`generate_sql` or :func:`recorded_completions`).
+    Returns the outcomes (statement, sql_query, failure) and the rows of all
+    statements (statement, row_json). Each statement is a query of its own,
+    ``at_once`` of them at a time, and writes its rows to its own folder.
     """
-    spark = chain.blocks.sparkSession
-    staged = (questions.select("question_id", "question")
-              .join(completions, "question_id", "left")
-              .withColumn("sql_query", F.when(F.col("completion").isNotNull(), clean_sql("completion"))))
-    has_data = dataset_status(chain).first()["has_data"]
-    if not has_data:
-        return staged.select("question_id", "question", "sql_query", F.lit(None).cast("string").alias("row_json"),
-                             F.lit("the chain tables hold no data").alias("error"))
-    register_views(chain)
-    statements = [r["sql_query"] for r in staged.where(F.col("sql_query").isNotNull())
-                  .select("sql_query").distinct().collect()]
     root = fresh_folder(spark, "answers")
-    outcomes = []
-    for i, text in enumerate(statements):
-        path = f"{root}/statement={i}"
+
+    def run(numbered: tuple[int, str]) -> tuple[int, str, str | None]:
+        i, text = numbered
         try:
             rows = read_only_sql(spark, text)
             rows = rows.toDF(*_distinct_names(rows.columns))
             whole = F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in rows.columns])
-            rows.select(F.to_json(whole, {"ignoreNullFields": "false"}).alias("row_json")) \
-                .write.mode("overwrite").parquet(path)
-            outcomes.append((i, text, path, None))
+            rows.select(F.to_json(whole, {"ignoreNullFields": "false"}).alias("row_json")).write.parquet(f"{root}/statement={i}")
+            return i, text, None
         except Exception as exc:  # a bad statement is that question's answer, not the batch's failure
-            outcomes.append((i, text, None, str(exc).strip() or type(exc).__name__))
-    outcome = spark.createDataFrame(outcomes, "statement bigint, sql_query string, path string, failure string")
-    rows = None
-    for i, _, path, failure in outcomes:
-        if failure is None:
-            part = spark.read.schema("row_json string").parquet(path).select(F.lit(i).cast("long").alias("statement"), "row_json")
-            rows = part if rows is None else rows.unionByName(part)
-    answered = staged.join(F.broadcast(outcome), "sql_query", "left")
-    if rows is not None:
-        answered = answered.join(rows, "statement", "left")
-    else:
-        answered = answered.withColumn("row_json", F.lit(None).cast("string"))
-    error = F.coalesce(F.col("error"), F.col("failure"))
-    return answered.select("question_id", "question", "sql_query",
-                           F.when(error.isNull(), F.col("row_json")).alias("row_json"), error.alias("error"))
+            return i, text, str(exc).strip() or type(exc).__name__
+
+    with ThreadPoolExecutor(at_once) as pool:
+        outcomes = list(pool.map(run, enumerate(statements)))
+    outcome = spark.createDataFrame(outcomes, "statement bigint, sql_query string, failure string")
+    rows = spark.createDataFrame([], "row_json string, statement bigint")
+    good = [f"{root}/statement={i}" for i, _, failure in outcomes if failure is None]
+    if good:
+        rows = spark.read.schema(rows.schema).option("basePath", root).parquet(*good)
+    return outcome, rows.select("statement", "row_json")
+
+
+def _staged(chain: Chain, questions: DataFrame, completions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Questions with their statement's number, text and error, and the rows of every statement."""
+    spark = chain.blocks.sparkSession
+    staged = (questions.select("question_id", "question")
+              .join(completions, "question_id", "left")
+              .withColumn("sql_query", F.when(F.col("completion").isNotNull(), clean_sql("completion"))))
+    if not dataset_status(chain).first()["has_data"]:
+        nothing = spark.createDataFrame([], "statement bigint, row_json string")
+        return staged.select("question_id", "question", "sql_query", F.lit(None).cast("bigint").alias("statement"),
+                             F.lit("the chain tables hold no data").alias("error")), nothing
+    register_views(chain)
+    statements = [r["sql_query"] for r in staged.where(F.col("sql_query").isNotNull()).select("sql_query").distinct().collect()]
+    outcome, rows = run_statements(spark, statements)
+    answered = staged.join(outcome, "sql_query", "left")
+    return answered.select("question_id", "question", "sql_query", "statement", F.coalesce("error", "failure").alias("error")), rows
+
+
+def answer_questions(chain: Chain, questions: DataFrame, completions: DataFrame) -> DataFrame:
+    """Question, statement, and its rows as JSON objects or an error, per question.
+
+    ``completions`` holds ``question_id, completion, error`` (from
+    :func:`generate_sql` or :func:`recorded_completions`).
+    """
+    answered, rows = _staged(chain, questions, completions)
+    return answered.join(rows, "statement", "left").select(
+        "question_id", "question", "sql_query", F.when(F.col("error").isNull(), F.col("row_json")).alias("row_json"), "error")
+
+
+def _number(text: str) -> str:
+    """A number by its value alone: 1, 1.0 and 10e-1 give the same text."""
+    sign, digits, exponent = Decimal(text).as_tuple()
+    significant = "".join(map(str, digits)).strip("0")
+    if not significant:
+        return "0"
+    zeros = len(digits) - len("".join(map(str, digits)).rstrip("0"))
+    return f"{'-' * sign}{significant}e{exponent + zeros}"
+
+
+def canonical_json(text: str | None) -> str | None:
+    """JSON text with sorted keys and numbers by value, so that equal contents are equal texts."""
+    if text is None:
+        return None
+    value = json.loads(text, parse_int=lambda n: {"\0": _number(n)}, parse_float=lambda n: {"\0": _number(n)})
+    return json.dumps(value, sort_keys=True)
+
+
+def question_report(chain: Chain, questions: DataFrame, completions: DataFrame) -> DataFrame:
+    """How often each distinct question was answered, gave no rows or failed, and whether its answers agree.
+
+    Questions are the same if they differ only in case and blanks; NULL counts
+    as empty. Answers agree if they have the same rows, each as often, in any
+    order. Every statement's rows are read once, however many questions it
+    answers, and are compared by their number and sums of two hashes.
+    """
+
+    @F.pandas_udf("string")
+    def canonical(rows: pd.Series) -> pd.Series:
+        return rows.map(canonical_json)
+
+    answered, rows = _staged(chain, questions, completions)
+    text = F.regexp_replace(F.lower(F.coalesce("question", F.lit(""))), r"[ \t\r\n]+", " ")
+    content = rows.select("statement", canonical("row_json").alias("row"))
+    total = lambda *of: F.sum(F.xxhash64(*of).cast("decimal(38,0)"))
+    results = content.groupBy("statement").agg(F.count("*").alias("n"), total("row").alias("h1"), total("row", F.lit("again")).alias("h2"))
+    per = (answered.withColumn("question", F.trim(text)).join(results, "statement", "left")
+           .select("question", F.col("error").isNotNull().alias("bad"), F.coalesce("n", F.lit(0)).alias("n"),
+                   F.concat_ws("/", F.coalesce("n", F.lit(0)), "h1", "h2").alias("result")))
+    good = ~F.col("bad")
+    return per.groupBy("question").agg(
+        F.count("*").alias("asked"), F.count_if(good & (F.col("n") > 0)).alias("answered"), F.count_if(good & (F.col("n") == 0)).alias("empty"),
+        F.count_if("bad").alias("failed"),
+        F.when(F.count_if(good) > 1, F.min(F.when(good, F.col("result"))) == F.max(F.when(good, F.col("result")))).alias("agree"))

@@ -64,6 +64,11 @@ NODE_POLLS = _struct([
     ("poll_id", L, True), ("polled_at", TS, True), ("method", S, True), ("response", S, True),
 ])
 
+NODE_CALLS = _struct([
+    ("call_id", L, True), ("called_at", TS, True), ("method", S, True), ("params", S, True),
+    ("http_status", L, True), ("response", S, True),
+])
+
 QUESTIONS = _struct([
     ("question_id", L, True), ("asked_at", TS, True), ("question", S, True),
 ])
@@ -76,6 +81,7 @@ SOURCE_TABLES = {
     **CHAIN_TABLES,
     "node_responses": NODE_RESPONSES,
     "node_polls": NODE_POLLS,
+    "node_calls": NODE_CALLS,
     "questions": QUESTIONS,
     "model_replies": MODEL_REPLIES,
 }

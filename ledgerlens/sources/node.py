@@ -48,6 +48,13 @@ def rpc_response_decode(responses: DataFrame) -> DataFrame:
                           message.alias("error_message"))
 
 
+def text_result(body: str | Column) -> Column:
+    """The result of an answer that is plain text, such as a block hash; NULL for failures, numbers and objects."""
+    e = F.from_json(body, "result string, error string, _corrupt string", _JSON_OPTIONS)
+    text = _is_object(e) & e["error"].isNull() & ~F.coalesce(e["result"].startswith("{"), F.lit(True))
+    return F.when(text, e["result"])
+
+
 def read_answers(responses: DataFrame) -> DataFrame:
     """Status, error message and parsed ``block`` of every answer, each body read once.
 

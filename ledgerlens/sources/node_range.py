@@ -3,7 +3,8 @@
 Each input partition covers a slice of heights; its task asks the node for
 ``getblockhash(h)`` and then ``getblock(hash, 2)`` per height and yields one row
 per height in the layout of recorded answers (``height, method, fetched_at,
-http_status, response``), so the result feeds the sync directly. Failures are
+http_status, response``) with the hash asked for, so the result feeds the sync
+directly. With the option ``only`` set to ``hashes``, blocks are not fetched. Failures are
 rows, not exceptions: a failed hash lookup yields its own error body.
 
 Usage::
@@ -25,7 +26,7 @@ import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-SCHEMA = "height bigint, method string, fetched_at timestamp, http_status bigint, response string"
+SCHEMA = "height bigint, method string, fetched_at timestamp, http_status bigint, response string, asked_hash string"
 
 
 class HeightSlice(InputPartition):
@@ -76,11 +77,12 @@ class NodeRangeReader(DataSourceReader):
                 block_hash = envelope.get("result") if isinstance(envelope, dict) else None
             except ValueError:
                 block_hash = None
-            if isinstance(block_hash, str):
+            block_hash = block_hash if isinstance(block_hash, str) else None
+            if block_hash and self.options.get("only") != "hashes":
                 status, body = call("getblock", [block_hash, 2])
                 method = "getblock"
             now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-            yield (height, method, now, status, body)
+            yield (height, method, now, status, body, block_hash)
 
 
 class NodeRangeSource(DataSource):

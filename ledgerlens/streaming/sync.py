@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from ledgerlens.chain import Chain
 from ledgerlens.operators import ingest as I
 from ledgerlens.schema import NODE_RESPONSES
+from ledgerlens.session import written
 from ledgerlens.sources import node as N
 from ledgerlens.sources.store import ChainStore
 
@@ -194,6 +195,85 @@ def sync_once(store: ChainStore, responses: DataFrame, polls: DataFrame, run_id:
     return SyncRun(report, new_cursor, run_id, loaded[0] if loaded else None)
 
 
+def sync_from_node(store: ChainStore, node) -> SyncRun:
+    """One cycle with a node: ask for its tip, fetch every missing block, and load them up to the first failure.
+
+    ``node`` is a :class:`~ledgerlens.sources.node_session.LiveNode`, or
+    anything with its methods. The next cycle goes on above the last height
+    that was loaded or passed over as pruned; run it as often as blocks come.
+    """
+    polls = node.polls()
+    bounds = N.node_tip_and_prune(polls).first()
+    start = max(store.cursor() + 1, bounds["prune_height"])
+    if bounds["tip"] is None or start > bounds["tip"]:
+        return sync_once(store, store.spark.createDataFrame([], NODE_RESPONSES), polls)
+    # The node is asked once: what follows reads the stored answers.
+    answers = written(node.blocks(start, bounds["tip"]), "node-answers")
+    asked = answers.where("asked_hash is not null").select("height", "asked_hash")
+    return sync_once(store, answers, polls, asked=asked)
+
+
+STALE_COLUMNS = ["height", "new_hash", "status", "blocks_removed", "txs_removed", "inputs_removed", "outputs_removed",
+                 "txs_added", "inputs_added", "outputs_added"]
+
+
+def replace_stale_blocks(store: ChainStore, node) -> DataFrame:
+    """Replace stored blocks that the node's chain no longer holds; one row for each height that has such blocks.
+
+    A height is 'replaced' if the node's block for it is stored beside the
+    stale one, or can be fetched and is valid; otherwise it is 'kept' as it is.
+    All removals and new blocks become visible in one commit. A transaction
+    that the new block repeats from a removed one is stored anew; one that
+    remains stored elsewhere is left out with its inputs and outputs.
+    """
+    state = store.state()
+    chain = store.chain(state)
+    reach = chain.blocks.agg(F.min("height"), F.max("height")).first()
+    kinds = ", ".join(f"{c} {'string' if c in ('new_hash', 'status') else 'bigint'}" for c in STALE_COLUMNS)
+    nothing = store.spark.createDataFrame([], kinds)
+    if reach[0] is None:
+        return nothing
+    ours = chain.blocks.select(F.col("id").alias("block_id"), "height", "hash")
+    compared = written(ours.join(node.hashes(*reach).withColumnRenamed("hash", "new_hash"), "height"), "compared-blocks")
+    stale = compared.where(F.col("hash") != F.col("new_hash"))
+    reach = stale.agg(F.min("height"), F.max("height")).first()
+    if reach[0] is None:
+        return nothing
+    wanted = stale.select("height", "new_hash").distinct()
+    present = compared.where(F.col("hash") == F.col("new_hash")).select("height").distinct()
+    missing = wanted.join(present, "height", "left_anti")
+    fetched = written(node.blocks(*reach).join(missing.select("height"), "height", "left_semi"), "node-answers")
+    asked = missing.withColumnRenamed("new_hash", "asked_hash")
+    answers = N.read_answers(fetched)
+    usable = height_status(answers, asked).where(F.col("status") == "usable").select("height")
+    replaced = written(present.join(wanted, "height", "left_semi").unionByName(usable), "replaced-heights")
+
+    gone = stale.join(replaced, "height", "left_semi").select(F.col("block_id").alias("id"), "height")
+    gone_txs = written(chain.txs.select("id", F.col("block_id")).join(gone.withColumnRenamed("id", "block_id"), "block_id").select("id", "height"), "removed-txs")
+    of_gone = lambda rows: rows.select("id", "transaction_id").join(gone_txs.withColumnRenamed("id", "transaction_id"), "transaction_id").select("id", "height")
+    removed = {"blocks": gone, "txs": gone_txs, "tx_inputs": of_gone(chain.tx_inputs), "tx_outputs": of_gone(chain.tx_outputs)}
+
+    new = I.one_copy_per_block(answers.where(F.col("block").isNotNull()).join(usable, "height", "left_semi").withColumnRenamed("height", "requested_height"))
+    remaining = chain.txs.select("id", "txid").join(gone_txs, "id", "left_anti")
+    kept = I.dedup_transactions(new, remaining).where("kept").select("block_hash", "tx_index")
+    next_ids = store.next_ids(state)
+    added = {name: rows.persist(StorageLevel.MEMORY_AND_DISK) for name, rows in stored_rows(new, kept, next_ids).items()}
+    try:
+        _, max_ids = counts_and_ids(added, next_ids)
+        report = wanted.join(replaced.withColumn("status", F.lit("replaced")), "height", "left").fillna("kept", ["status"])
+        counts = [(removed[t], f"{t.removeprefix('tx_')}_removed") for t in removed] + [(added[t], f"{t.removeprefix('tx_')}_added") for t in removed if t != "blocks"]
+        for rows, name in counts:
+            report = report.join(rows.groupBy("height").agg(F.count("*").alias(name)), "height", "left")
+        run_id = state["last_run"] + 1
+        report = store.write_report(run_id, report.fillna(0).select(*STALE_COLUMNS), "_replaced")
+        if replaced.limit(1).count():
+            store.write_change(run_id, added, removed, max_ids)
+    finally:
+        for rows in added.values():
+            rows.unpersist()
+    return report.select(*STALE_COLUMNS)
+
+
 def final_report(store: ChainStore) -> DataFrame:
     """The latest reported status of every height over all runs of a store."""
     reports = store.reports()
