@@ -283,7 +283,7 @@ def final_report(store: ChainStore) -> DataFrame:
     return reports.join(latest, ["height", "run_id"], "left_semi").select(*REPORT_COLUMNS)
 
 
-def _stream_name(store: ChainStore, checkpoint: str) -> str:
+def stream_name(store: ChainStore, checkpoint: str) -> str:
     """A name kept in the stream's checkpoint folder, so that a new checkpoint is a new stream."""
     path = f"{checkpoint}/sync-name"
     if not store._fs_exists(f"{path}/_SUCCESS"):
@@ -308,7 +308,7 @@ def sync_stream(store: ChainStore, stream: DataFrame, polls: DataFrame, checkpoi
     to settle it.
     """
     spark = store.spark
-    name = _stream_name(store, checkpoint)
+    name = stream_name(store, checkpoint)
 
     def carry_path(batch_id: int) -> str:
         return f"{checkpoint}/sync-carry/batch={batch_id}"
@@ -349,6 +349,6 @@ def sync_available(store: ChainStore, stream: DataFrame, polls: DataFrame, check
     last = carried.agg(F.max("batch")).first()[0]
     if last is not None:
         rows = carried.where(F.col("batch") == last).drop("batch")
-        run = sync_once(store, rows, polls, batch=f"{_stream_name(store, checkpoint)}/{last}/closing")
+        run = sync_once(store, rows, polls, batch=f"{stream_name(store, checkpoint)}/{last}/closing")
         if on_load is not None:
             on_load(store, run)
