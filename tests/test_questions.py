@@ -108,3 +108,27 @@ def test_repeated_column_names_are_numbered():
     from ledgerlens.plans.questions import _distinct_names
 
     assert _distinct_names(["id", "fee", "ID", "id", "id_2"]) == ["id", "fee", "ID_2_", "id_3", "id_2"]
+
+
+def test_equal_contents_are_equal_texts():
+    same = [('{"a": 1, "b": [2.50, null]}', '{"b": [2.5, null], "a": 1.0}'), ('{"a": 100}', '{"a": 1e2}'), ('{"a": -0.0}', '{"a": 0}'),
+            ('{"a": 12345678901234567890.10}', '{"a": 12345678901234567890.1}')]
+    other = [('{"a": 1}', '{"a": "1"}'), ('{"a": [1, 2]}', '{"a": [2, 1]}'), ('{"a": 10}', '{"a": 1}'), ('{"a": null}', '{}'),
+             ('{"a": 12345678901234567890}', '{"a": 12345678901234567891}'), ('{"a": -1}', '{"a": 1}')]
+    assert all(QS.canonical_json(a) == QS.canonical_json(b) for a, b in same)
+    assert all(QS.canonical_json(a) != QS.canonical_json(b) for a, b in other)
+
+
+def test_report_groups_askings_and_compares_their_answers(spark, sf001):
+    two = "SELECT * FROM VALUES (1, 'x'), (2, 'y') AS t(a, b)"
+    asked = [  # made-up askings and replies
+        ("How many?", two), ("  how\n MANY?\t", "SELECT b, a FROM VALUES (2.0, 'y'), (1.0, 'x') AS t(a, b)"), ("how many?", None),
+        ("Which?", two), ("which?", f"{two} UNION ALL SELECT 1, 'x'"),
+        ("Any?", "SELECT 1 AS a WHERE false"), ("any?", "SELECT 2 AS b WHERE false"), (None, "SELEC 1"), ("", "SELECT 1 AS a"),
+        ("Empty?", "SELECT 1 AS a WHERE false"), ("empty?", "SELECT 1 AS a")]
+    questions = spark.createDataFrame([(i, q) for i, (q, _) in enumerate(asked)], "question_id long, question string")
+    replies = spark.createDataFrame([(i, r) for i, (_, r) in enumerate(asked) if r], "question_id long, completion string")
+    got = QS.question_report(read_chain(spark, sf001), questions, QS.recorded_completions(questions, replies))
+    assert sorted(map(tuple, got.collect())) == [
+        ("", 2, 1, 0, 1, None), ("any?", 2, 0, 2, 0, True), ("empty?", 2, 1, 1, 0, False), ("how many?", 3, 2, 0, 1, True),
+        ("which?", 2, 2, 0, 0, False)]
