@@ -52,7 +52,7 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text, mark = word.decode(), ""
-        if len(text) > 1 and text[-1] in self.marks and "a" <= text[-2].lower() <= "z":
+        if len(text) > 1 and text[-1] in self.marks and text[-2].isascii() and text[-2].isalpha():
             text, mark = text[:-1], text[-1]
         lowered = text.lower()
         if lowered.isalpha() and max(lowered) < _PLAIN:

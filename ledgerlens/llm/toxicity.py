@@ -151,7 +151,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     ``labels`` (key, toxic) holds the documents to learn from; those without a
     label count for nothing. Where fewer than two classes are labelled, every
-    score is the share of toxic labels, or 0 without any.
+    score is the share of toxic labels, or 0 without any; likewise where no
+    label belongs to a document. A NULL text scores as an empty one, and rows
+    that repeat a text get equal scores.
     """
     labels = labels.select(F.col(key).alias("_key"), F.col("toxic").cast("double").alias("label")).dropna()
     total, toxic = labels.agg(F.count("*"), F.sum("label")).first()
@@ -160,12 +162,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     # A document's place decides whether it is among those learnt from, and its fold what for.
     place = F.pmod(F.xxhash64(F.lit("toxicity"), "_key"), F.lit(1_000_000)) / 1_000_000
     labels = labels.where(place * total < TRAINING_ROWS).withColumn("fold", F.pmod(F.xxhash64("_key"), F.lit(5)))
-    known = docs.join(labels, F.col(key) == F.col("_key"))
-    stems = learnt_stems(known.where("fold < 2").select(F.col(text).alias("text"), "label"))
+    labels = F.broadcast(labels)  # about ``TRAINING_ROWS`` at most, so no text has to move
+    known = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(labels, "_key")
+    stems = learnt_stems(known.where("fold < 2").select("text", "label"))
 
     rows = written(toxicity_features(docs.select(key, text), stems, text).select(key, "toxicity.*"), "toxicity-features")
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     known = written(rows.join(labels, F.col(key) == F.col("_key")).select("features", "label", "fold"), "toxicity-labels")
+    if known.isEmpty():  # none of the labels belongs to a document
+        return rows.select(key, F.lit(float(toxic / total)).alias("score"))
     fit, later = known.where("fold in (2, 3)"), known.where("fold = 4")
     if fit.agg(F.countDistinct("label")).first()[0] < 2:  # a handful of labels
         fit = known

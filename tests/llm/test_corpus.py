@@ -196,3 +196,20 @@ def test_licenses_in_few_words(spark):
     docs = spark.createDataFrame([(i, f"{plain}\n{notice}") for i, notice in enumerate(notices)], "doc_id long, text string")
     got = {r["content"]: r["family"] for r in licenses.find_licenses(docs).collect()}
     assert got == notices
+
+
+def test_capitals_that_lower_to_two_letters_keep_their_tokens():
+    from ledgerlens.llm.tokens import WordTokenizer
+
+    words = WordTokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    for text in ["ANKARA'DAKİ.", "İ,", "Kİ.", "ki\u0307. ß, É. K.", "<|endoftext|>. İ", "a.İ."]:
+        assert words.ids(text) == words._ask(text), text
+
+
+def test_toxicity_without_documents_or_with_foreign_columns(spark, no_docs):
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    assert toxicity.score_toxicity(no_docs, labels).count() == 0
+    # Made-up texts with columns named like those the training adds.
+    docs = spark.createDataFrame([(i, "you are a fine reader" if i % 2 else None, 1, 2, 3) for i in range(20)], "doc_id long, text string, label int, fold int, _key int")
+    assert toxicity.score_toxicity(docs, labels).count() == 20
+    assert {r["score"] for r in toxicity.score_toxicity(docs.withColumn("doc_id", F.col("doc_id") + 100), labels).collect()} == {0.5}
