@@ -39,8 +39,8 @@ WHERE o.address IS NOT NULL GROUP BY o.address
 
 def address_reuse_by_block(chain: Chain) -> DataFrame:
     """Per height: paid addresses, how many are new to the chain, how many were paid before."""
-    per = _addressed_per_height(chain).withColumn(
-        "first_height", F.min("height").over(Window.partitionBy("address")))
+    per = _addressed_per_height(chain)
+    per = per.join(per.groupBy("address").agg(F.min("height").alias("first_height")), "address")
     is_new = F.col("first_height") == F.col("height")
     return (per.groupBy("height").agg(
         F.count(F.lit(1)).alias("addresses"),
