@@ -20,13 +20,14 @@ DEC = "decimal(38,0)"
 def output_index(chain: Chain) -> DataFrame:
     """One row per (txid, vout) of stored outputs, keeping the smallest output id."""
     tx = chain.txs.select(F.col("id").alias("transaction_id"), "txid", "block_id")
-    best = F.min(F.struct(F.col("id"), F.col("value"), F.col("address"), F.col("block_id")))
+    best = F.min(F.struct(F.col("id"), F.col("value"), F.col("address"), F.col("block_id"), F.col("transaction_id")))
     return (chain.tx_outputs.select("id", "transaction_id", "vout", "value", "address")
             .join(tx, "transaction_id")
             .groupBy("txid", "vout").agg(best.alias("o"))
             .select(F.col("txid").alias("previous_txid"), F.col("vout").alias("previous_vout"),
                     F.col("o.id").alias("spent_output_id"), F.col("o.value").alias("spent_value"),
-                    F.col("o.address").alias("spent_address"), F.col("o.block_id").alias("funding_block_id")))
+                    F.col("o.address").alias("spent_address"), F.col("o.block_id").alias("funding_block_id"),
+                    F.col("o.transaction_id").alias("funding_transaction_id")))
 
 
 def _resolved_inputs(chain: Chain) -> DataFrame:
@@ -38,7 +39,8 @@ def _resolved_inputs(chain: Chain) -> DataFrame:
                 .select("*", F.lit(None).cast("long").alias("spent_output_id"),
                         F.lit(None).cast("long").alias("spent_value"),
                         F.lit(None).cast("string").alias("spent_address"),
-                        F.lit(None).cast("long").alias("funding_block_id")))
+                        F.lit(None).cast("long").alias("funding_block_id"),
+                        F.lit(None).cast("long").alias("funding_transaction_id")))
     return regular.unionByName(coinbase)
 
 

@@ -15,6 +15,7 @@ from ledgerlens.operators import owners as OW
 from ledgerlens.operators import quality as QA
 from ledgerlens.operators import spends as SP
 from ledgerlens.operators import analytics as A
+from ledgerlens.operators import tracing as TR
 from ledgerlens.plans import questions as QS
 from ledgerlens.session import use_utc
 
@@ -313,3 +314,8 @@ def payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def balance_history(spark: SparkSession, folder: str) -> DataFrame:
     return SP.address_balance_history(_chain(spark, folder))
+
+
+def traced_funds(spark: SparkSession, folder: str) -> DataFrame:
+    """The part of every unspent output that has passed through the busiest address."""
+    return TR.trace_funds(_chain(spark, folder))

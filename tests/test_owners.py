@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.chain import Chain
 from ledgerlens.operators import owners as O
-from ledgerlens.operators.spends import address_balance_history
+from ledgerlens.operators.spends import address_balance_history, utxo_set
+from ledgerlens.operators.tracing import trace_funds
 
 
 def made_up_chain(seed):
@@ -26,19 +28,23 @@ def made_up_chain(seed):
     return txs
 
 
-@pytest.fixture(params=[1, 2])
-def chain(spark, request):
-    txs = made_up_chain(request.param)
+def stored_chain(spark, txs):
     flat = [(t, n, a, v) for _, t, _, paid in txs for n, (a, v) in enumerate(paid)]
     tables = [
         spark.createDataFrame([(h, h) for h in {t[0] for t in txs} - {3}], "id long, height long"),  # block 3 is not stored
         spark.createDataFrame([(t, f"t{t}", h) for h, t, _, _ in txs], "id long, txid string, block_id long"),
         spark.createDataFrame([(i, t, f"t{flat[o][0]}", flat[o][1]) for i, (t, o) in enumerate(
             [(t, o) for _, t, spends, _ in txs for o in spends])] + [(-1, 0, "", 0)], "id long, transaction_id long, previous_txid string, previous_vout long"),
-        spark.createDataFrame([(i, *x) for i, x in enumerate(flat)], "id long, transaction_id long, vout long, address string, value long")]
+        spark.createDataFrame([(i, *x) for i, x in enumerate(flat)], "id long, transaction_id long, vout long, address string, value long")
+        .withColumn("script_pubkey", F.lit("{}"))]
     return txs, flat, Chain(*tables)
 
 
+@pytest.fixture(params=[1, 2])
+def chain(spark, request):
+    return stored_chain(spark, made_up_chain(request.param))
+
+
 def clusters(txs, flat):
     owner = {a: a for _, _, a, _ in flat if a is not None}
 
@@ -91,3 +97,43 @@ def test_balances_run_across_ranges_of_heights(chain):
         expected.append((a, h, got, gone, balance[a]))
     got = sorted((r[0], r[1], *map(int, r[2:])) for r in address_balance_history(stored, heights_per_range=7).collect())
     assert got == expected
+
+
+def traced(txs, flat, sources, rounds):
+    """Shares of all outputs, by applying the rule to every transaction again and again."""
+    share = [float(a in sources) for _, _, a, _ in flat]
+    for _ in range(rounds):
+        of = {}
+        for _, t, spends, _ in txs:
+            total = sum(flat[o][3] for o in spends)
+            of[t] = sum(share[o] * flat[o][3] for o in spends) / total if total else 0.0
+        share = [1.0 if a in sources else of[t] for t, _, a, _ in flat]
+    return share
+
+
+@pytest.mark.parametrize("sources", [None, ["a3", "p0", "A"], []])
+def test_shares_of_unspent_coins(chain, sources):
+    txs, flat, stored = chain
+    unspent = {r["output_id"] for r in utxo_set(stored).collect()}
+    paid = Counter(a for _, _, a, _ in flat if a is not None)
+    busiest = min(paid, key=lambda a: (-paid[a], a))
+    expected = traced(txs, flat, [busiest] if sources is None else sources, len(txs))
+    rows = trace_funds(stored, sources).collect()
+    assert sorted(r["output_id"] for r in rows) == sorted(unspent)
+    for r in rows:
+        assert r["share"] == pytest.approx(expected[r["output_id"]], abs=1e-12)
+        assert (r["address"], r["value"]) == flat[r["output_id"]][2:]
+
+
+def test_shares_where_spends_form_circles(spark):
+    # Made up: no real chain has circles. Outputs are numbered through: 0, 1 | 2, 3, 4 | 5, 6 | 7, 8 | 9, 10 | 11.
+    txs = [(0, 0, [], [("S", 30), ("b", 10)]),
+           (1, 1, [0, 5, 7], [("c", 20), ("d", 20), ("e", 1)]),   # with 2 and 3: each funds the others
+           (1, 2, [2, 8, 1], [("f", 25), ("g", 25)]),
+           (1, 3, [3, 6], [("h", 7), ("i", 9)]),
+           (2, 4, [9], [("j", 5), ("k", 5)]),                     # funds itself alone
+           (3, 5, [4], [("l", 1)])]
+    txs, flat, stored = stored_chain(spark, txs)
+    expected = traced(txs, flat, ["S"], 3000)
+    rows = {r["output_id"]: r["share"] for r in trace_funds(stored, ["S"]).collect()}
+    assert rows == pytest.approx({o: expected[o] for o in (10, 11)}, abs=1e-12) and 0 < rows[11] < 1
