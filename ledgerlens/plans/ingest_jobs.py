@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.chain import read_chain, read_table
 from ledgerlens.operators import ingest as I
+from ledgerlens.operators.archive import import_archive
 from ledgerlens.operators.repair import repair
 from ledgerlens.session import fresh_folder, use_utc
 from ledgerlens.sources import node as N
@@ -123,6 +124,12 @@ def repaired_cells(spark: SparkSession, folder: str) -> DataFrame:
     return repair(_store(spark, folder, "chain-store"))
 
 
+def imported_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Import the exported blocks on top of the stored tables; returns what each document added."""
+    use_utc(spark)
+    return import_archive(_store(spark, folder, "chain-store"), read_table(spark, folder, "block_archive"))
+
+
 def loaded_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids a sync run gave the loaded rows, with each child's parent id."""
     use_utc(spark)

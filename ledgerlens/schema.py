@@ -77,11 +77,17 @@ MODEL_REPLIES = _struct([
     ("question_id", L, True), ("replied_at", TS, True), ("completion", S, True),
 ])
 
+# Blocks exported from a node with full history, each as a getblock result.
+BLOCK_ARCHIVE = _struct([
+    ("archive_id", L, True), ("document", S, True),
+])
+
 SOURCE_TABLES = {
     **CHAIN_TABLES,
     "node_responses": NODE_RESPONSES,
     "node_polls": NODE_POLLS,
     "node_calls": NODE_CALLS,
+    "block_archive": BLOCK_ARCHIVE,
     "questions": QUESTIONS,
     "model_replies": MODEL_REPLIES,
 }

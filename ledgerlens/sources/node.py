@@ -18,6 +18,7 @@ PRUNED_MESSAGE = "Block not available (pruned data)"
 
 _ENVELOPE = "result string, error struct<code:bigint,message:string>, _corrupt string"
 _BLOCK_ENVELOPE = f"result {BLOCK_DOCUMENT.simpleString()}, error struct<code:bigint,message:string>, _corrupt string"
+_BLOCK_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BLOCK_DOCUMENT)
 _JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 
@@ -90,6 +91,13 @@ def block_json_parse(responses: DataFrame) -> DataFrame:
             .select("requested_height", "fetched_at", "answer_key", e["result"].alias("block")))
 
 
+def exported_blocks(archive: DataFrame) -> DataFrame:
+    """``archive_id`` and parsed ``block`` of exported block documents; NULL for one that is missing or unreadable."""
+    document = F.from_json(F.col("document"), f"{_BLOCK_FIELDS}, _corrupt string", _JSON_OPTIONS)
+    return archive.select("archive_id", document.alias("_doc")).select(
+        "archive_id", F.when(_is_object(F.col("_doc")), F.struct(*(F.col("_doc")[f].alias(f) for f in BLOCK_DOCUMENT.fieldNames()))).alias("block"))
+
+
 def unreadable_blocks(responses: DataFrame) -> DataFrame:
     """Answers with status 'ok' whose block has a field of the wrong type, which :func:`block_json_parse` leaves out."""
     block = F.from_json(F.col("response"), _BLOCK_ENVELOPE, _JSON_OPTIONS)
