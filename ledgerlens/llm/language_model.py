@@ -163,6 +163,12 @@ def train(docs: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return weights
 
 
+def add_up(row: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of each column of ``values`` over every one of them."""
+    rows, which = np.unique(row, return_inverse=True)
+    return rows, np.stack([np.bincount(which, column, minlength=len(rows)) for column in values.T], axis=1)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n``: how often the corpus has each token."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,14 +250,26 @@ def score_documents(docs: DataFrame, training: Column, key: str = "doc_id", text
         at = np.searchsorted(word[:-1], value)
         count = np.where(word[at] == value, n[at], 0)
         base = np.log10(count + 1.0)
-        rows, which = np.unique(row, return_inverse=True)
-        add = lambda weight: np.bincount(which, weight, minlength=len(rows))
-        return pa.table({"row": rows, "known": add(count > 0), "base": add(base), "model": add(base - shared.value[0].class_size[(value & _U(63)).astype(np.int64)])})
+        model = base - shared.value[0].class_size[(value & _U(63)).astype(np.int64)]
+        rows, sums = add_up(row, np.stack([count > 0, base, model], axis=1))
+        # One row for each part of the texts, not for each text: most texts have words in every group.
+        part = (rows.view(_U) % _U(groups)).astype(np.int64)
+        by = np.argsort(part, kind="stable")
+        used, start = np.unique(part[by], return_index=True)
+        cut = [by[i:j] for i, j in zip(start, np.append(start[1:], len(by)))]
+        return pa.table({"part": pa.array(used, pa.int64()), "row": pa.array([rows[c].tobytes() for c in cut], pa.binary()),
+                         "sums": pa.array([sums[c].tobytes() for c in cut], pa.binary())})
+
+    def merge(parts: pa.Table) -> pa.Table:
+        """What all groups found for one part of the texts, a row for each text."""
+        row, sums = (np.frombuffer(b"".join(parts[c].to_pylist()), kind) for c, kind in (("row", np.int64), ("sums", np.float64)))
+        rows, sums = add_up(row, sums.reshape(-1, 3))
+        return pa.table({"row": rows, **{f"rare_{name}": sums[:, i] for i, name in enumerate(("known", "base", "model"))}})
 
     looked = (rows.select("row", "text").mapInArrow(rare, "group long, word binary, row binary").groupBy("group")
               .cogroup(vocabulary.withColumn("group", F.shiftrightunsigned("word", 40) % groups).groupBy("group"))
-              .applyInArrow(look_up, "row long, known double, base double, model double"))
-    looked = looked.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "model")))
+              .applyInArrow(look_up, "part long, row binary, sums binary").groupBy("part")
+              .applyInArrow(merge, "row long, rare_known double, rare_base double, rare_model double"))
     scored = rows.select("key", "row", "text").mapInArrow(score, f"key {docs.schema[key].dataType.simpleString()}, row long, tokens double, known double, base double, model double")
     # Rows that repeat both key and text have gathered each other's rare words.
     copies = rows.groupBy("row").agg(F.count("*").alias("copies"))
