@@ -132,3 +132,26 @@ def test_report_groups_askings_and_compares_their_answers(spark, sf001):
     assert sorted(map(tuple, got.collect())) == [
         ("", 2, 1, 0, 1, None), ("any?", 2, 0, 2, 0, True), ("empty?", 2, 1, 1, 0, False), ("how many?", 3, 2, 0, 1, True),
         ("which?", 2, 2, 0, 0, False)]
+
+
+def test_statements_filter_large_tables_before_a_join(spark, sf001, monkeypatch):
+    chain, plans, plan = read_chain(spark, sf001), [], QS.read_only_sql
+    txid = chain.txs.first()["txid"]
+    total = f"SELECT sum(o.value) AS total FROM outputs o JOIN transactions t ON t.id = o.transaction_id WHERE t.txid = '{txid}'"
+
+    def planned(session, statement):
+        rows = plan(session, statement)
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(QS, "read_only_sql", planned)
+    settings = {key: spark.conf.get(key) for key in [*QS._FILTER_JOINS, "spark.sql.autoBroadcastJoinThreshold"]}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to every task
+    try:
+        rows = _batch(spark, chain, [total]).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", settings["spark.sql.autoBroadcastJoinThreshold"])
+    assert "might_contain" in plans[0]
+    expected = chain.tx_outputs.join(chain.txs.where(chain.txs.txid == txid).select("id"), chain.txs.id == chain.tx_outputs.transaction_id).agg({"value": "sum"}).first()[0]
+    assert [json.loads(r["row_json"]) for r in rows] == [{"total": expected}]
+    assert {key: spark.conf.get(key) for key in settings} == settings
