@@ -155,3 +155,13 @@ def test_statements_filter_large_tables_before_a_join(spark, sf001, monkeypatch)
     expected = chain.tx_outputs.join(chain.txs.where(chain.txs.txid == txid).select("id"), chain.txs.id == chain.tx_outputs.transaction_id).agg({"value": "sum"}).first()[0]
     assert [json.loads(r["row_json"]) for r in rows] == [{"total": expected}]
     assert {key: spark.conf.get(key) for key in settings} == settings
+
+
+def test_statements_that_differ_in_a_closing_semicolon_run_once(spark, sf001, monkeypatch):
+    chain, run, plan = read_chain(spark, sf001), [], QS.read_only_sql
+    monkeypatch.setattr(QS, "read_only_sql", lambda session, statement: run.append(statement) or plan(session, statement))
+    replies = ["SELECT 1 AS a", "SELECT 1 AS a;", "SELECT 1 AS a ; ;", "SELECT ';' AS a", "SELEC 1", "SELEC 1;", ";"]
+    rows = {r["question_id"]: r for r in _batch(spark, chain, replies).collect()}
+    assert len(run) == 4 and len(rows) == len(replies)
+    assert [rows[i]["sql_query"] for i in range(len(replies))] == replies
+    assert [rows[i]["row_json"] for i in range(4)] == ['{"a":1}'] * 3 + ['{"a":";"}'] and all(rows[i]["error"] for i in (4, 5, 6))
