@@ -133,8 +133,8 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizer: str | Non
     Starts from an empty cache; :func:`count_tokens` takes a lasting one.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    rows = docs.select("doc_id", "text")
+    # With the bytes counted first, no text goes along to the join with its count.
+    rows = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
     path = tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
     counted = count_tokens(rows, path, fresh_folder(spark, "token-counts"))
-    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                          "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -148,6 +148,14 @@ def test_language_model_counts(odd_docs):
         assert r["score"] < 0
 
 
+def test_token_counts_are_joined_without_texts(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    counted = tokens.document_token_counts(spark, str(tmp_path), TOKENIZER)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert "octet_length" in plan[plan.index("Join"):] and not re.search(r"\btext#\d+ AS", plan)
+    assert {(r["doc_id"], r["n_bytes"]) for r in counted.collect()} == {(i, len((t or "").encode())) for i, t in texts_of(odd_docs).items()}
+
+
 def test_toxicity(spark, no_docs):
     # Made-up insults for the test; every fifth text has one.
     rows = [(i, "this is a plain text about the weather %d" % i + " and you are a stupid idiot" * (i % 5 == 0), int(i % 5 == 0)) for i in range(400)]
