@@ -63,14 +63,15 @@ LEFT JOIN tx_outputs so ON so.id = ox.oid
 
 def unspent_outputs(chain: Chain) -> DataFrame:
     """Stored outputs of stored transactions that no stored input spends, data carriers excluded."""
+    # Each transaction brings its spent positions along, so that outputs, the largest table, move only once.
     spent = (chain.tx_inputs.where(F.col("previous_txid") != COINBASE_TXID)
-             .select(F.col("previous_txid").alias("txid"), F.col("previous_vout").alias("vout")).distinct())
+             .groupBy(F.col("previous_txid").alias("txid")).agg(F.collect_set("previous_vout").alias("spent")))
     carrier = F.coalesce(F.get_json_object("script_pubkey", "$.type") == "nulldata", F.lit(False))
-    tx = chain.txs.select(F.col("id").alias("transaction_id"), "txid", "block_id")
+    tx = chain.txs.select(F.col("id").alias("transaction_id"), "txid", "block_id").join(spent, "txid", "left")
     return (chain.tx_outputs.where(~carrier)
             .select(F.col("id").alias("output_id"), "transaction_id", "vout", "value", "address")
             .join(tx, "transaction_id")
-            .join(spent, ["txid", "vout"], "left_anti"))
+            .where(~F.coalesce(F.array_contains("spent", F.col("vout")), F.lit(False))).drop("spent"))
 
 
 def utxo_set(chain: Chain) -> DataFrame:

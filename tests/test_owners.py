@@ -1,14 +1,16 @@
 """Owners, payments and balances on random small chains, against plain loops."""
 
+import json
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.chain import Chain
+from ledgerlens.chain import Chain, read_chain
 from ledgerlens.operators import owners as O
-from ledgerlens.operators.spends import address_balance_history, utxo_set
+from ledgerlens.operators.spends import address_balance_history, unspent_outputs, utxo_set
 from ledgerlens.operators.tracing import trace_funds
 
 
@@ -137,3 +139,20 @@ def test_shares_where_spends_form_circles(spark):
     expected = traced(txs, flat, ["S"], 3000)
     rows = {r["output_id"]: r["share"] for r in trace_funds(stored, ["S"]).collect()}
     assert rows == pytest.approx({o: expected[o] for o in (10, 11)}, abs=1e-12) and 0 < rows[11] < 1
+
+
+def test_unspent_outputs_move_once(spark, sf001):
+    chain = read_chain(spark, sf001)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to send to every task
+    try:
+        unspent = unspent_outputs(chain)
+        plan = unspent._jdf.queryExecution().executedPlan().toString()
+        rows = {r["output_id"] for r in unspent.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" in plan and not re.search(r"Exchange hashpartitioning\([^)]*vout", plan)
+    spent = {(r["previous_txid"], r["previous_vout"]) for r in chain.tx_inputs.collect()}
+    txids = {r["id"]: r["txid"] for r in chain.txs.collect()}
+    assert rows == {r["id"] for r in chain.tx_outputs.collect() if r["transaction_id"] in txids and (txids[r["transaction_id"]], r["vout"]) not in spent
+                    and json.loads(r["script_pubkey"]).get("type") != "nulldata"}
