@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -184,6 +185,24 @@ def test_lines_that_differ_by_words(spark, made_up_lines):
     assert {(r["doc_id"], r["group_size"], r["kept"]) for r in fuzzy_lines.line_groups(docs).collect()} == expected
 
 
+def test_few_unlike_lines_meet(spark, monkeypatch):
+    r, met, written = random.Random(7), [], fuzzy_lines.written
+    # Made-up lines: half of the words are frequent ones, no two lines are similar.
+    word = lambda: r.choice(["the", "of", "and", "to", "in", "is"]) if r.random() < 0.5 else "".join(r.choices("abcdefghij", k=4))
+    texts = spark.createDataFrame([(i, " ".join(word() for _ in range(40))) for i in range(5000)], "id long, letters string")
+
+    def counted(df, purpose):
+        out = written(df, purpose)
+        if purpose == "line-pairs":
+            met.append(out.count())
+        return out
+
+    monkeypatch.setattr(fuzzy_lines, "COUNTED", 1)
+    monkeypatch.setattr(fuzzy_lines, "written", counted)
+    assert fuzzy_lines._similar(texts).count() == 0
+    assert met[0] < 150
+
+
 def test_short_lines_and_scripts_without_blanks(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.\n\n2019\n今日は天気がとても良いです"), (2, "all rights reserved\n2020\n今日は天気がとても悪いです"), (3, "All rights\n 2019 \n---")], "doc_id long, text string")
     got = {(r["doc_id"], r["line"]): (r["group_size"], r["kept"]) for r in fuzzy_lines.line_groups(docs).collect()}
