@@ -107,6 +107,9 @@ def right_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarray)
     random, columns = np.random.default_rng(0), []
     safe = lambda x: x if abs(x) > tiny else tiny
     for j, value in enumerate(squares):
+        near = [columns[i] for i in range(j) if squares[i] - value <= 1e-3 * squares[i]]
+        if near:  # at an equal value itself, rounding would favour one direction, maybe one found before
+            value -= 64 * EPS * value
         down, up = np.empty(n), np.empty(n)  # pivots from the top and from the bottom
         l, u, s, p = np.empty(n), np.empty(n), np.empty(n), np.empty(n)
         s[0], p[-1] = -value, d[-1] - value
@@ -121,7 +124,6 @@ def right_vectors(diagonal: np.ndarray, upper: np.ndarray, squares: np.ndarray)
         meeting = s + p + value
         k = int(np.abs(meeting).argmin())
         pivots = np.concatenate([down[:k], [safe(meeting[k])], up[k + 1:]])
-        near = [columns[i] for i in range(j) if squares[i] - value <= 1e-3 * squares[i]]
         z = random.standard_normal(n) if near else np.eye(n)[k]
         for _ in range(4 if near else 1):
             for i in range(1, k + 1):
