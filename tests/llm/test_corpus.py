@@ -203,6 +203,48 @@ def test_few_unlike_lines_meet(spark, monkeypatch):
     assert met[0] < 150
 
 
+def test_lines_with_one_word_pair_in_common_go_no_further(spark, monkeypatch):
+    r, met, written = random.Random(8), [], fuzzy_lines.written
+    texts = []
+    for i in range(20):
+        words = ["".join(r.choices("abcdefghij", k=6)) for _ in range(40)]  # made up; both lines have all of them
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[0:2] + words[4::3] + words[2::3] + words[3::3]))]
+
+    def counted(df, purpose):
+        out = written(df, purpose)
+        met.extend([out.count()] * (purpose == "line-pairs"))
+        return out
+
+    monkeypatch.setattr(fuzzy_lines, "written", counted)
+    assert fuzzy_lines._similar(spark.createDataFrame(texts, "id long, letters string")).count() == 0
+    assert met == [0]
+
+
+def test_all_similar_lines_are_found(spark):
+    r = random.Random(9)
+    # Made-up lines of few different words, so that many repeat their word pairs and some have hardly any.
+    lines = sorted({tuple(r.choices("abcde", k=r.randint(4, 6))) for _ in range(250)} | {tuple(r.choices("abcdefghijklmnop", k=r.randint(7, 16))) for _ in range(100)})
+    for line in lines[::7]:
+        changed = list(line)
+        for _ in range(len(line) // 5):
+            at = r.randrange(len(changed))
+            changed[at:at + r.randrange(2)] = r.choices("xyz", k=1)
+        lines.append(tuple(changed))
+    lines = [x for x in dict.fromkeys(lines) if len(x) > 3]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    expected = {(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j]) if distance(a, b) <= max(len(a), len(b)) // 5}
+    texts = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)] * 2, "id long, letters string")  # rows may repeat
+    assert expected and {tuple(x) for x in fuzzy_lines._similar(texts).collect()} == expected
+
+
 def test_short_lines_and_scripts_without_blanks(spark):
     docs = spark.createDataFrame([(1, "All rights reserved.\n\n2019\n今日は天気がとても良いです"), (2, "all rights reserved\n2020\n今日は天気がとても悪いです"), (3, "All rights\n 2019 \n---")], "doc_id long, text string")
     got = {(r["doc_id"], r["line"]): (r["group_size"], r["kept"]) for r in fuzzy_lines.line_groups(docs).collect()}
