@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,7 @@ class SpacedWords(dict):
         # Byte-level vocabularies write printable bytes as themselves and the others from code point 256 on.
         own = {*range(33, 127), *range(161, 173), *range(174, 256)}
         self.letters = {b: b for b in own} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in own)}
+        self.blank = chr(self.letters[32])
         self.marks = {mark: self.ask(mark) for mark in ",.\n"}
 
     def ask(self, text: str) -> bytes:
@@ -67,12 +69,13 @@ class SpacedWords(dict):
         start, core, end = (" ", word, "") if word[:1] != "\n" else ("\n", word[1:], "")
         if core[-1:] in (".", ","):
             core, end = core[:-1], core[-1]
-        if core.isalpha() and max(core) < "ɐ":  # one run of letters is one piece for the tokenizer's model
+        if core.isalpha() and (core.isascii() or max(core) < "ɐ"):  # one run of letters is one piece for the tokenizer's model
             if end:
                 ids = self[start.strip(" ") + core] + self.marks[end]
             else:
-                piece = (" " * (start == " ") + core).encode().decode("latin-1").translate(self.letters)
-                ids = self.marks["\n"] * (start == "\n") + np.array([t.id for t in self.model.tokenize(piece)], "<u4").tobytes()
+                letters = core if core.isascii() else core.encode().decode("latin-1").translate(self.letters)
+                found = [t.id for t in self.model.tokenize(self.blank + letters if start == " " else letters)]
+                ids = self.marks["\n"] * (start == "\n") + pack(f"<{len(found)}I", *found)
         else:
             ids = self.ask(word if start == "\n" else " " + word)
         if len(word) < 50:
